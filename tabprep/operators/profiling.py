@@ -167,10 +167,11 @@ def _bin_expr(v: Column, lo: float, hi: float, bins: int) -> Column:
     """Equal-width bin of ``v`` in ``[lo, hi]``: floor((v - lo) / width), the
     maximum in the last bin, a constant axis all in bin 0."""
     if hi == lo:
-        return F.lit(0)
+        return F.when(v.isNotNull(), F.lit(0))
     width = (hi - lo) / bins
     b = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1))
+    # greatest/least skip nulls, so a null value must stay null explicitly.
+    return F.when(v.isNotNull(), F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1)))
 
 
 def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
