@@ -51,11 +51,17 @@ def residential(properties: DataFrame, landuse: DataFrame, landuse_is_small: boo
 
 def acquisition_plan(tables: dict[str, DataFrame], cutoff=SALE_CUTOFF) -> DataFrame:
     """The lazy acquisition plan over the nine tables (see the module notes)."""
+    return attach_sales(tables, latest_sales(tables["parcel_predictions"], cutoff))
+
+
+def attach_sales(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
+    """Residential parcels joined to ``sales`` (parcelid, sale_id, logerror,
+    transactiondate, max_transactiondate) with the seven descriptions."""
     names = list(LOOKUPS)
     small = dict(zip(names, bounded_rows([tables[n] for n in names])))
     parcels = residential(tables["parcel_properties"], tables["propertylandusetype"],
                           small["propertylandusetype"])
-    df = parcels.join(latest_sales(tables["parcel_predictions"], cutoff), "parcelid", "inner")
+    df = parcels.join(sales, "parcelid", "inner")
     for name, (key, _) in LOOKUPS.items():
         if name == "propertylandusetype":
             continue
