@@ -184,16 +184,22 @@ def approx_tax_value_tertiles(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- splits and scaling
 
-SCALED_FROM_SOURCE = {
-    "bedrooms": F.col("bedroomcnt"),
-    "bathrooms": F.col("bathroomcnt"),
-    "area": F.col("calculatedfinishedsquarefeet"),
-    "year_built": F.col("yearbuilt"),
-    "lot_size": F.col("lotsizesquarefeet"),
-    "latitude": F.col("latitude"),
-    "longitude": F.col("longitude"),
-    "bed_and_bath": F.col("bedroomcnt") + F.col("bathroomcnt"),
-}
+SCALED_COLUMNS = ["bedrooms", "bathrooms", "area", "year_built", "lot_size", "latitude",
+                  "longitude", "bed_and_bath"]
+
+
+def scaled_sources() -> dict:
+    """The eight scaled columns as expressions over source names."""
+    return {
+        "bedrooms": F.col("bedroomcnt"),
+        "bathrooms": F.col("bathroomcnt"),
+        "area": F.col("calculatedfinishedsquarefeet"),
+        "year_built": F.col("yearbuilt"),
+        "lot_size": F.col("lotsizesquarefeet"),
+        "latitude": F.col("latitude"),
+        "longitude": F.col("longitude"),
+        "bed_and_bath": F.col("bedroomcnt") + F.col("bathroomcnt"),
+    }
 
 
 def split_acquired(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
@@ -221,8 +227,8 @@ def scaled_splits(spark: SparkSession, base: str) -> tuple[DataFrame, MinMaxMode
     on the train split only."""
     labelled = split_acquired(spark, base)
     frame = labelled.select("sale_id", "split", "fips",
-                            *[e.cast("double").alias(n) for n, e in SCALED_FROM_SOURCE.items()])
-    model = fit_minmax(frame.where(F.col("split") == "train"), list(SCALED_FROM_SOURCE))
+                            *[e.cast("double").alias(n) for n, e in scaled_sources().items()])
+    model = fit_minmax(frame.where(F.col("split") == "train"), SCALED_COLUMNS)
     return model.transform(frame), model
 
 
@@ -230,7 +236,7 @@ def scale_property_splits(spark: SparkSession, base: str, store: str | None = No
     scaled, _ = scaled_splits(spark, base)
     path = store or scratch_path(spark, "scaled-splits")
     scaled.drop("fips").write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path).select("sale_id", "split", *SCALED_FROM_SOURCE)
+    return spark.read.parquet(path).select("sale_id", "split", *SCALED_COLUMNS)
 
 
 def county_split_tables(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
@@ -246,7 +252,7 @@ def county_scaled_split_tables(spark: SparkSession, base: str,
     scaled = with_county(scaled).where(F.col("county").isNotNull()).drop("fips")
     path = store or scratch_path(spark, "county-scaled-splits")
     scaled.write.mode("overwrite").partitionBy("split", "county").parquet(path)
-    return spark.read.parquet(path).select("sale_id", "split", "county", *SCALED_FROM_SOURCE)
+    return spark.read.parquet(path).select("sale_id", "split", "county", *SCALED_COLUMNS)
 
 
 def fill_property_modes(spark: SparkSession, base: str) -> DataFrame:
