@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.expressions import non_null_count
 from tabprep.operators.stats import modes, quantiles
-from tabprep.session import materialize
 
 
 def half_even(x: float) -> int:
@@ -95,27 +95,31 @@ class Fence:
         return F.coalesce((c > F.lit(self.lower)) & (c < F.lit(self.upper)), F.lit(False))
 
 
-def fit_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, exact: bool = True,
-               persist: bool = True) -> list[Fence]:
+def fit_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5,
+               exact: bool = True) -> list[Fence]:
     """Sequential interquartile fences: each column's quartiles are taken over
     the rows that survived the previous columns' fences, so order matters.
 
-    One quantile job per column over the (checkpointed) input with the filter
-    so far; the fences come back as literals.
+    Only the fence columns are read, persisted once (memory, spilling to
+    disk) for the one quantile job per column; the fences come back as
+    literals.
     """
-    base = materialize(df) if persist else df
-    fences: list[Fence] = []
-    cond: Column = F.lit(True)
-    for c in cols:
-        q1, q3 = quantiles(base.where(cond), [c], [0.25, 0.75], exact=exact)[c]
-        if q1 is None or q3 is None:
-            fence = Fence(c, q1, q3, None, None)
-        else:
-            iqr = q3 - q1
-            fence = Fence(c, q1, q3, q1 - k * iqr, q3 + k * iqr)
-        fences.append(fence)
-        cond = cond & fence.keep()
-    return fences
+    narrow = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fences: list[Fence] = []
+        cond: Column = F.lit(True)
+        for c in cols:
+            q1, q3 = quantiles(narrow.where(cond), [c], [0.25, 0.75], exact=exact)[c]
+            if q1 is None or q3 is None:
+                fence = Fence(c, q1, q3, None, None)
+            else:
+                iqr = q3 - q1
+                fence = Fence(c, q1, q3, q1 - k * iqr, q3 + k * iqr)
+            fences.append(fence)
+            cond = cond & fence.keep()
+        return fences
+    finally:
+        narrow.unpersist()
 
 
 def discard_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5,
@@ -123,14 +127,13 @@ def discard_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5,
     """Keep rows with ``q1 - k*iqr < x < q3 + k*iqr`` for every column in turn.
 
     Nulls fail, and a zero spread removes every row.  With ``exact=False`` the
-    quartiles come from a bounded-memory sketch.
+    quartiles come from a bounded-memory sketch.  The result is ``df`` under
+    one filter of literal fences.
     """
-    base = materialize(df)
-    fences = fit_fences(base, cols, k, exact=exact, persist=False)
     cond: Column = F.lit(True)
-    for f in fences:
+    for f in fit_fences(df, cols, k, exact=exact):
         cond = cond & f.keep()
-    return base.where(cond)
+    return df.where(cond)
 
 
 # --------------------------------------------------------------------------- filling

@@ -151,7 +151,7 @@ def _mllib_fit(pts: DataFrame, features: Sequence[str], k: int, seed: int, max_i
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=list(features), outputCol="__v").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="__v",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="__v",
                    weightCol="__w", initMode="k-means||").fit(vec)
     return [tuple(float(x) for x in c) for c in model.clusterCenters()]
 
@@ -161,7 +161,7 @@ def _sorted_fit(features, centers, cost) -> KMeansFit:
     return KMeansFit(tuple(features), tuple(centers[i] for i in order), float(cost))
 
 
-def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 123, n_init: int = 3,
+def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 123, n_init: int = 2,
                max_iter: int = 300, points: DataFrame | None = None,
                start: list[tuple] | None = None) -> KMeansFit:
     """Fit k-means on the non-null rows of ``features`` (see the module notes)."""
@@ -212,7 +212,7 @@ def total_sum_squares(df: DataFrame, features: Sequence[str]) -> float:
 
 
 def elbow_curve(df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(1, 7),
-                seed: int = 123, n_init: int = 2) -> list[tuple[int, float]]:
+                seed: int = 123, n_init: int = 1) -> list[tuple[int, float]]:
     """(k, wcss) for each k.  k = 1 is computed exactly; each later k also
     tries the previous k's centres plus the point farthest from them, so the
     curve never rises."""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.functions.expressions import null_count
-from tabprep.operators.stats import min_max, top_values, value_frequencies
+from tabprep.operators.quantiles import select_ranks
+from tabprep.operators.stats import is_small, min_max, quantiles, top_values, value_frequencies
 
 NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
            T.DecimalType)
@@ -89,19 +90,16 @@ def value_counts(df: DataFrame, cols: Sequence[str], name: str = "rows") -> Data
 def quartile_table(df: DataFrame, cols: Sequence[str] | None = None,
                    probs: Sequence[float] = (0.25, 0.75), names: Sequence[str] = ("q25", "q75"),
                    exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """One row per numeric column with a value: its quantiles at ``probs``."""
-    cols = list(cols if cols is not None else numeric_columns(df))
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-
-    def q(c):
-        x = F.col(c).cast("double")
-        return F.percentile(x, arr) if exact else F.percentile_approx(x, arr, accuracy)
+    """One row per numeric column with a value: its quantiles at ``probs``.
 
-    stats = df.agg(*[q(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    structs = [F.struct(F.lit(c).alias("column"),
-                        *[F.col(f"c{i}")[j].alias(n) for j, n in enumerate(names)])
-               for i, c in enumerate(cols)]
-    return _unpivot(stats, structs).where(F.col(names[0]).isNotNull())
+    Exact quantiles interpolate linearly; ``exact=False`` returns sketch
+    values whose rank is within ``n / accuracy`` of ``p * n``.
+    """
+    cols = list(cols if cols is not None else numeric_columns(df))
+    q = quantiles(df, cols, probs, exact=exact, accuracy=accuracy)
+    rows = [(c, *[float(v) for v in q[c]]) for c in cols if q[c][0] is not None]
+    schema = "column string, " + ", ".join(f"{n} double" for n in names)
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def overview(df: DataFrame, exact: bool = True) -> DataFrame:
@@ -116,6 +114,10 @@ def overview(df: DataFrame, exact: bool = True) -> DataFrame:
     num = set(numeric_columns(df))
     strs = string_columns(df)
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    # Small inputs get their quartiles in the same aggregate; large ones by
+    # distributed selection, plugged in as literals.
+    in_agg = not exact or is_small(df)
+    fitted = {} if in_agg else quantiles(df, sorted(num), [0.25, 0.5, 0.75])
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
@@ -123,10 +125,15 @@ def overview(df: DataFrame, exact: bool = True) -> DataFrame:
         if f.name in num:
             x = c.cast("double")
             aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                     F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-                     (F.percentile(x, probs) if exact else F.percentile_approx(x, probs, 10_000))
-                     .alias(f"q{i}")]
+                     F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+            if in_agg:
+                aggs.append((F.percentile(x, probs) if exact
+                             else F.percentile_approx(x, probs, 10_000)).alias(f"q{i}"))
     stats = df.agg(*aggs)
+    if not in_agg:
+        stats = stats.withColumns({
+            f"q{i}": F.array(*[F.lit(v).cast("double") for v in fitted[f.name]])
+            for i, f in enumerate(fields) if f.name in num})
     null_d = F.lit(None).cast("double")
     structs = []
     for i, f in enumerate(fields):
@@ -234,10 +241,20 @@ def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5) -> DataFram
     """
     data = df.select(by, value).where(F.col(by).isNotNull() & F.col(value).isNotNull())
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = (data.groupBy(by)
-             .agg(F.count(F.lit(1)).alias("rows"), F.percentile(F.col(value), probs).alias("__q"))
-             .select(by, "rows", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                     F.col("__q")[2].alias("q3")))
+    if is_small(data):
+        quart = (data.groupBy(by)
+                 .agg(F.count(F.lit(1)).alias("rows"), F.percentile(F.col(value), probs).alias("__q"))
+                 .select(by, "rows", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
+                         F.col("__q")[2].alias("q3")))
+    else:
+        got = select_ranks(data, [value], [0.25, 0.5, 0.75], group=by)
+        dtype = data.schema[by].dataType.simpleString()
+        fitted = data.sparkSession.createDataFrame(
+            [(g, *q) for (_, g), q in got.items()],
+            f"{by} {dtype}, q1 double, median double, q3 double")
+        counts = data.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
+        # One row per group on both sides.
+        quart = counts.join(fitted, by).select(by, "rows", "q1", "median", "q3")
     quart = (quart.withColumn("__lo", F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1")))
              .withColumn("__hi", F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))))
     v = F.col(value)

@@ -67,11 +67,21 @@ class SplitModel:
         return df.withColumn(name, self.label())
 
 
-def _kth(df: DataFrame, key: str, seed: int, ranks: list[int]) -> dict[int, tuple]:
+def _prefix_counts(scope: DataFrame, width: int) -> list:
+    return (scope.groupBy(F.substring("h", 1, width).alias("b"))
+            .agg(F.count(F.lit(1)).alias("n")).collect())
+
+
+def _hashed(df: DataFrame, key: str, seed: int) -> DataFrame:
+    return df.select(split_hash(key, seed).alias("h"), F.col(key).alias("k"))
+
+
+def _kth(df: DataFrame, key: str, seed: int, ranks: list[int],
+         first_counts: list | None = None) -> dict[int, tuple]:
     """The (hash, key) pair at each 1-based rank of the hash order."""
     found: dict[int, tuple] = {}
     pending = {r: ("", 0) for r in ranks if r > 0}   # rank -> (known prefix, rows before it)
-    hashed = df.select(split_hash(key, seed).alias("h"), F.col(key).alias("k"))
+    hashed = _hashed(df, key, seed)
     digits = 4
     while pending:
         prefixes = sorted({p for p, _ in pending.values()})
@@ -79,8 +89,10 @@ def _kth(df: DataFrame, key: str, seed: int, ranks: list[int]) -> dict[int, tupl
         if prefixes != [""]:
             scope = hashed.where(F.substring("h", 1, len(prefixes[0])).isin(prefixes))
         width = len(prefixes[0]) + digits
-        counts = (scope.groupBy(F.substring("h", 1, width).alias("b"))
-                  .agg(F.count(F.lit(1)).alias("n")).collect())
+        if prefixes == [""] and first_counts is not None:
+            counts = first_counts
+        else:
+            counts = _prefix_counts(scope, width)
         by_prefix: dict[str, list] = {}
         for r in counts:
             by_prefix.setdefault(r["b"][: width - digits], []).append((r["b"], r["n"]))
@@ -116,11 +128,14 @@ def _kth(df: DataFrame, key: str, seed: int, ranks: list[int]) -> dict[int, tupl
 def fit_split(df: DataFrame, key: str, test: float = 0.2, validate: float = 0.3,
               seed: int = 123, n: int | None = None) -> SplitModel:
     """Fit exact-size cut points for ``df`` keyed by the unique column ``key``."""
+    first = None
     if n is None:
-        n = df.count()
+        # The row count comes from the first round of prefix counts.
+        first = _prefix_counts(_hashed(df, key, seed), 4)
+        n = sum(r["n"] for r in first)
     sizes = split_sizes(n, test, validate)
     t, v = sizes["test"], sizes["test"] + sizes["validate"]
-    cuts = _kth(df, key, seed, sorted({t, v} - {0}))
+    cuts = _kth(df, key, seed, sorted({t, v} - {0}), first)
     return SplitModel(key, seed, sizes, cuts.get(t), cuts.get(v))
 
 

@@ -15,15 +15,39 @@ from pyspark.sql import functions as F
 APPROX_ACCURACY = 10_000
 
 
+# Inputs the optimizer estimates at or below this size use Spark's one-pass
+# exact ``percentile``; larger ones use distributed selection (see
+# ``tabprep.operators.quantiles``), whose memory does not grow with the data.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job runs)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 2 ** 63 - 1
+
+
+def is_small(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= SMALL_INPUT_BYTES
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Linearly interpolated quantiles (position ``p*(n-1)``), nulls skipped.
 
     Matches the usual "type 7" definition: 1, 2, 4, 8 give quartiles 1.75
     and 5.  A column without values gives ``None`` for every probability.
-    All columns share one aggregation job.
+    Small inputs take one aggregation job for all columns; large ones take
+    distributed selection.
     """
     if not cols:
         return {}
+    if not is_small(df):
+        from tabprep.operators.quantiles import select_ranks
+
+        got = select_ranks(df.select(*cols), cols, probs)
+        return {c: got.get((c, None), [None] * len(probs)) for c in cols}
     arr = F.array(*[F.lit(float(p)) for p in probs])
     row = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"q{i}")
                    for i, c in enumerate(cols)]).first()

@@ -53,8 +53,8 @@ def prepare_basic(acquired: DataFrame) -> DataFrame:
     pw = feat.post_war("year_built")
     df = df.withColumns({"pw_build": pw, "pw_build_encoded": pw.cast("int")})
     df = discard_outliers(df, BASIC_OUTLIER_COLUMNS)
-    df = drop_sparse(materialize(df), 0.5, 0.5, keep_always=[KEY])
-    return _split(materialize(df))
+    df = drop_sparse(df, 0.5, 0.5, keep_always=[KEY])
+    return _split(df)
 
 
 # --------------------------------------------------------------------------- fuller preparation
@@ -71,7 +71,7 @@ def prepare_full(trimmed: DataFrame) -> DataFrame:
     casts, complete rows only, and split."""
     df = feat.county_flags(trimmed)
     df = feat.property_features(df)
-    df = drop_sparse(materialize(df), 0.5, 0.5, keep_always=[KEY])
+    df = drop_sparse(df, 0.5, 0.5, keep_always=[KEY])
     lost = [c for c in dict.fromkeys(NEEDED_AFTER_SPARSE_DROP) if c not in df.columns]
     if lost:
         raise ValueError(f"the sparse-data drop removed columns needed later: {', '.join(lost)}")
@@ -89,7 +89,6 @@ def prepare_full(trimmed: DataFrame) -> DataFrame:
         "bed_and_bath": F.col("bedrooms") + F.col("bathrooms"),
         "tax_value": F.coalesce(F.col("tax_value"), F.lit(0.0)),
     })
-    df = materialize(df)
     edges = feat.fit_qcut_edges(df, "tax_value", 3)
     binned = feat.qcut("tax_value", edges, feat.TERTILE_LABELS)
     pw = feat.post_war("year_built")
@@ -108,7 +107,7 @@ def prepare_full(trimmed: DataFrame) -> DataFrame:
     df = drop_incomplete(df)
     df = df.withColumns({"region_id_city": F.col("region_id_city").cast("long"),
                          "zip_code": F.col("zip_code").cast("long")})
-    return _split(materialize(df))
+    return _split(df)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -148,3 +148,20 @@ def test_f_scores_and_selection(spark):
     assert scores["c"] == 0.0
     assert select_k_best([("a", 1.0), ("b", 2.0), ("c", 2.0), ("d", 0.5)], 2) == [False, True,
                                                                                     True, False]
+
+
+def test_distributed_selection_refines_and_handles_a_hot_value(spark, monkeypatch):
+    import tabprep.operators.quantiles as q
+
+    monkeypatch.setattr(q, "SKETCH_ACCURACY", 10)
+    monkeypatch.setattr(q, "MAX_BRACKET_VALUES", 5)
+    # A third of the rows share one value; the rest are distinct.
+    values = [7.0] * 500 + [float(i) * 0.37 for i in range(1000)] + [None] * 10
+    df = spark.createDataFrame([(v, i % 3) for i, v in enumerate(values)], "x double, g long")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = q.select_ranks(df, ["x"], probs)[("x", None)]
+    assert got == pytest.approx(exact_quantiles(df, ["x"], probs)["x"])
+    grouped = q.select_ranks(df, ["x"], [0.25, 0.75], group="g")
+    for g in range(3):
+        ref = exact_quantiles(df.where(F.col("g") == g), ["x"], [0.25, 0.75])["x"]
+        assert grouped[("x", g)] == pytest.approx(ref)
