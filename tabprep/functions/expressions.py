@@ -109,3 +109,16 @@ def non_null_count(cols: Sequence[str]) -> Column:
 def null_count(cols: Sequence[str]) -> Column:
     """Number of null values among ``cols`` in the row."""
     return F.lit(len(cols)).cast("long") - non_null_count(cols)
+
+
+def binary_encode(c: ColumnOrName, positive, negative=None) -> Column:
+    """Encode a two-valued text column.
+
+    Without ``negative``: a boolean that is true exactly for ``positive`` and
+    false for anything else, null included.  With ``negative``: 1 for
+    ``positive``, 0 for ``negative`` and null for any other value.
+    """
+    c = _col(c)
+    if negative is None:
+        return flag(c == F.lit(positive))
+    return recode(c, {positive: 1, negative: 0}).cast("int")

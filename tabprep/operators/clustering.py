@@ -213,9 +213,9 @@ def total_sum_squares(df: DataFrame, features: Sequence[str]) -> float:
 
 def elbow_curve(df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(1, 7),
                 seed: int = 123, n_init: int = 1) -> list[tuple[int, float]]:
-    """(k, wcss) for each k.  k = 1 is computed exactly; each later k also
-    tries the previous k's centres plus the point farthest from them, so the
-    curve never rises."""
+    """(k, wcss) for each k.  k = 1 is computed exactly.  If a fit for k comes
+    out worse than the one for k - 1, it is redone from the previous centres
+    plus the point farthest from them, so the curve never rises."""
     pts = materialize(weighted_points(df, features))
     out = []
     prev: KMeansFit | None = None
@@ -224,15 +224,14 @@ def elbow_curve(df: DataFrame, features: Sequence[str], ks: Sequence[int] = rang
             out.append((1, total_sum_squares(df, features)))
             prev = fit_kmeans(df, features, 1, seed, n_init, points=pts)
             continue
-        start = None
-        if prev is not None and prev.k == k - 1:
+        fit = fit_kmeans(df, features, k, seed, n_init, points=pts)
+        if prev is not None and prev.k == k - 1 and fit.wcss > prev.wcss:
             far = (pts.withColumn("__d", F.array_min(F.array(*[_sq_dist(features, c)
                                                               for c in prev.centers]))
                                   if prev.k > 1 else _sq_dist(features, prev.centers[0]))
                    .orderBy(F.desc("__d"), *features).select(*features).first())
-            if far is not None:
-                start = list(prev.centers) + [tuple(float(far[f]) for f in features)]
-        fit = fit_kmeans(df, features, k, seed, n_init, points=pts, start=start)
+            start = list(prev.centers) + [tuple(float(far[f]) for f in features)]
+            fit = fit_kmeans(df, features, k, seed, 0, points=pts, start=start)
         out.append((k, fit.wcss))
         prev = fit
     return out

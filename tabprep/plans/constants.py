@@ -144,9 +144,8 @@ LOOKUP_KEYS = ["airconditioningtypeid", "architecturalstyletypeid", "buildingcla
 # Split proportions and seed shared by every pipeline.
 TEST_SHARE, VALIDATE_SHARE, SPLIT_SEED = 0.2, 0.3, 123
 
-# Shopper scaling and gender encoding.
+# Columns scaled in the shopper preparation.
 SHOPPER_SCALED = ["age", "spending_score", "annual_income"]
-GENDER_CODES = {"Female": 1, "Male": 0}
 
 # Map-point language codes.
 LANGUAGE_CODES = {"English": 0, "French": 1, "German": 2}

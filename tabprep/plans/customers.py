@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.functions.expressions import flag, recode
+from tabprep.functions.expressions import binary_encode
 from tabprep.operators.cleaning import drop_incomplete
 from tabprep.operators.scaling import MinMaxModel, fit_minmax
 from tabprep.operators.splitting import SPLITS, fit_split, split_frames
-from tabprep.plans.constants import (
-    GENDER_CODES, SHOPPER_SCALED, SPLIT_SEED, TEST_SHARE, VALIDATE_SHARE,
-)
+from tabprep.plans.constants import SHOPPER_SCALED, SPLIT_SEED, TEST_SHARE, VALIDATE_SHARE
 from tabprep.sources.tables import read_table
 
 KEY = "customer_id"
@@ -24,13 +22,13 @@ def shoppers(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_female(df: DataFrame) -> DataFrame:
     """Replace ``gender`` by boolean ``is_female``: true only for exactly 'Female'."""
-    return df.withColumn("is_female", flag(F.col("gender") == F.lit("Female"))).select(
+    return df.withColumn("is_female", binary_encode("gender", "Female")).select(
         *[c if c != "gender" else "is_female" for c in df.columns])
 
 
 def gender_codes(df: DataFrame) -> DataFrame:
     """Keep ``gender`` and add integer ``is_female``: 1 Female, 0 Male, else null."""
-    return df.withColumn("is_female", recode("gender", GENDER_CODES).cast("int"))
+    return df.withColumn("is_female", binary_encode("gender", "Female", "Male"))
 
 
 def labelled(df: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tabprep.plans import features as feat
 from tabprep.plans.acquisition import acquire_properties, acquire_trimmed
 from tabprep.plans.constants import (
     BASIC_OUTLIER_COLUMNS, BASIC_RENAMES, BASIC_SCALED, FULL_OUTLIER_COLUMNS, FULL_RENAMES,
+    FULL_SCALED,
     LOT_SIZE_CAP, SELECTION_FEATURES, SPLIT_SEED, TEST_SHARE, VALIDATE_SHARE,
 )
 from tabprep.session import materialize, scratch_path
@@ -54,7 +55,7 @@ def prepare_basic(acquired: DataFrame) -> DataFrame:
     df = df.withColumns({"pw_build": pw, "pw_build_encoded": pw.cast("int")})
     df = discard_outliers(df, BASIC_OUTLIER_COLUMNS)
     df = drop_sparse(df, 0.5, 0.5, keep_always=[KEY])
-    return _split(df)
+    return _split(materialize(df, "basic-prepared"))
 
 
 # --------------------------------------------------------------------------- fuller preparation
@@ -75,7 +76,7 @@ def prepare_full(trimmed: DataFrame) -> DataFrame:
     lost = [c for c in dict.fromkeys(NEEDED_AFTER_SPARSE_DROP) if c not in df.columns]
     if lost:
         raise ValueError(f"the sparse-data drop removed columns needed later: {', '.join(lost)}")
-    df = discard_outliers(df, FULL_OUTLIER_COLUMNS)
+    df = materialize(discard_outliers(df, FULL_OUTLIER_COLUMNS), "full-cleaned")
     df = fill_mode(df, ["unitcnt"])
     df = df.where(F.col("unitcnt") == 1.0)
     df = fill_mode(df, ["yearbuilt"])
@@ -107,7 +108,7 @@ def prepare_full(trimmed: DataFrame) -> DataFrame:
     df = drop_incomplete(df)
     df = df.withColumns({"region_id_city": F.col("region_id_city").cast("long"),
                          "zip_code": F.col("zip_code").cast("long")})
-    return _split(df)
+    return _split(materialize(df, "full-prepared"))
 
 
 # --------------------------------------------------------------------------- jobs
@@ -209,3 +210,17 @@ def explore_properties_basic(spark: SparkSession, base: str) -> DataFrame:
               .agg(F.avg("log_error").alias("m")).collect()):
         rows.append(("train_mean_log_error", r["county"], r["m"]))
     return spark.createDataFrame(rows, "section string, name string, value double")
+
+
+def scaled_full_splits(spark: SparkSession, base: str) -> DataFrame:
+    """The fuller preparation's seventeen scaled columns, min-max fitted on its
+    train split only, stored per split and county (one scaler for all
+    counties).  Rows with no county name are left out of the stored folders."""
+    prepared = prepare_properties_full(spark, base)
+    cols = [c for c in FULL_SCALED if c in prepared.columns]
+    model = fit_minmax(prepared.where(F.col("split") == "train"), cols)
+    scaled = model.transform(prepared.select(KEY, "split", "county", *cols), cols)
+    path = scratch_path(spark, "full-scaled-splits")
+    (scaled.where(F.col("county").isNotNull())
+     .write.mode("overwrite").partitionBy("split", "county").parquet(path))
+    return spark.read.parquet(path).select(KEY, "split", "county", *cols)

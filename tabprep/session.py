@@ -42,16 +42,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to reliable checkpoint storage.
-
-    Multi-pass operators (sequential outlier fences, k-means, splits) read
-    their input many times; a reliable checkpoint both avoids recomputing the
-    upstream joins and lets a lost executor's partitions be re-read instead
-    of recomputed.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a parquet table in the checkpoint folder.
+
+    Multi-pass operators (sequential outlier fences, k-means, splits) and
+    long pipelines read their input many times.  A written table avoids
+    recomputing upstream joins, keeps later plans short, and lets a lost
+    executor's work be re-read from reliable storage instead of recomputed.
+    Being columnar, later passes read only the columns they use.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_path(base: str, name: str) -> str:
