@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tabprep.functions.expressions import null_count
 from tabprep.operators.quantiles import select_ranks
+from tabprep.operators.relational import bounded_rows, maybe_broadcast
 from tabprep.operators.stats import is_small, min_max, quantiles, top_values, value_frequencies
 
 NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
@@ -257,8 +258,12 @@ def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5) -> DataFram
         quart = counts.join(fitted, by).select(by, "rows", "q1", "median", "q3")
     quart = (quart.withColumn("__lo", F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1")))
              .withColumn("__hi", F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))))
+    # One row per group: computed once, and broadcast into the whisker pass
+    # when the group count is proven small, so a hot group is never shuffled.
+    quart = quart.persist()
+    fences = maybe_broadcast(quart.select(by, "__lo", "__hi"), bounded_rows([quart])[0])
     v = F.col(value)
-    whiskers = (data.join(quart.select(by, "__lo", "__hi"), by)
+    whiskers = (data.join(fences, by)
                 .groupBy(by)
                 .agg(F.min(F.when(v >= F.col("__lo"), v)).alias("lower_whisker"),
                      F.max(F.when(v <= F.col("__hi"), v)).alias("upper_whisker"),

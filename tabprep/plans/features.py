@@ -27,16 +27,23 @@ def county_flags(df: DataFrame, fips: str = "fips") -> DataFrame:
                            for name, code in COUNTY_FLAGS.items()})
 
 
+MAX_CATEGORIES = 1000
+
+
 def one_hot(df: DataFrame, col: str, prefix: str | None = None, drop_first: bool = False,
-            categories: Sequence | None = None) -> DataFrame:
+            categories: Sequence | None = None, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """One boolean column per sorted category of ``col`` (null is false in all).
 
     Without ``categories`` they are the observed non-null values, found with
-    one distinct-values job.
+    one distinct-values job; more than ``max_categories`` of them is an
+    error rather than thousands of columns.
     """
     if categories is None:
-        categories = sorted(r[0] for r in df.where(F.col(col).isNotNull())
-                            .select(col).distinct().collect())
+        found = (df.where(F.col(col).isNotNull()).select(col).distinct()
+                 .limit(max_categories + 1).collect())
+        if len(found) > max_categories:
+            raise ValueError(f"{col} has more than {max_categories} categories")
+        categories = sorted(r[0] for r in found)
     cats = list(categories)[1:] if drop_first else list(categories)
     prefix = col if prefix is None else prefix
     return df.withColumns({f"{prefix}_{v}": flag(F.col(col) == F.lit(v)) for v in cats})

@@ -165,3 +165,43 @@ def test_distributed_selection_refines_and_handles_a_hot_value(spark, monkeypatc
     for g in range(3):
         ref = exact_quantiles(df.where(F.col("g") == g), ["x"], [0.25, 0.75])["x"]
         assert grouped[("x", g)] == pytest.approx(ref)
+
+
+def test_column_operators(spark):
+    from tabprep.operators.columns import (
+        append_columns, cast_columns, dedupe_columns, drop_columns, rename_columns,
+        select_columns, sort_rows,
+    )
+
+    df = spark.createDataFrame([(1.7, -1.7, True, "a"), (None, 2.2, False, "b")],
+                               "x double, y double, z boolean, s string")
+    assert select_columns(df, slice(1, 3)).columns == ["y", "z"]
+    assert select_columns(df, [True, False, False, True]).columns == ["x", "s"]
+    assert select_columns(df, ["s", "x"]).columns == ["s", "x"]
+    with pytest.raises(ValueError):
+        drop_columns(df, ["nope"])
+    assert drop_columns(df, ["z"]).columns == ["x", "y", "s"]
+    assert rename_columns(df, {"x": "a", "nope": "b"}).columns == ["a", "y", "z", "s"]
+    casted = cast_columns(df, {"x": "bigint", "y": "bigint", "z": "int"}).collect()
+    assert [(r.x, r.y, r.z) for r in casted] == [(1, -1, 1), (None, 2, 0)]
+    twice = df.select("x", "y", F.col("s").alias("x"))
+    assert dedupe_columns(twice).collect()[0] == (1.7, -1.7)
+    assert append_columns(df, {"w": F.col("y") * 2}).columns[-1] == "w"
+    assert [r.x for r in sort_rows(df, ["x"]).collect()] == [1.7, None]
+
+
+def test_binary_encode(spark):
+    from tabprep.functions.expressions import binary_encode
+
+    # Made-up gender values with case, spacing and spelling variants.
+    df = col_frame(spark, ["Female", "female", " Female", "Male", "M", None], "g", "string")
+    flags = [r.f for r in df.select(binary_encode("g", "Female").alias("f")).collect()]
+    assert flags == [True, False, False, False, False, False]
+    codes = [r.f for r in df.select(binary_encode("g", "Female", "Male").alias("f")).collect()]
+    assert codes == [1, None, None, 0, None, None]
+
+
+def test_one_hot_refuses_too_many_categories(spark):
+    df = spark.range(20).select(F.col("id").cast("string").alias("k"))
+    with pytest.raises(ValueError):
+        one_hot(df, "k", max_categories=10)
