@@ -54,11 +54,18 @@ def acquisition_plan(tables: dict[str, DataFrame], cutoff=SALE_CUTOFF) -> DataFr
     return attach_sales(tables, latest_sales(tables["parcel_predictions"], cutoff))
 
 
-def attach_sales(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
-    """Residential parcels joined to ``sales`` (parcelid, sale_id, logerror,
-    transactiondate, max_transactiondate) with the seven descriptions."""
+def lookup_sizes(tables: dict[str, DataFrame]) -> dict[str, bool]:
+    """Which code tables are proven small enough to broadcast (one job)."""
     names = list(LOOKUPS)
-    small = dict(zip(names, bounded_rows([tables[n] for n in names])))
+    return dict(zip(names, bounded_rows([tables[n] for n in names])))
+
+
+def attach_sales(tables: dict[str, DataFrame], sales: DataFrame,
+                 small: dict[str, bool] | None = None) -> DataFrame:
+    """Residential parcels joined to ``sales`` (parcelid, sale_id, logerror,
+    transactiondate, max_transactiondate) with the seven descriptions.
+    ``small`` is the result of ``lookup_sizes`` when already known."""
+    small = small if small is not None else lookup_sizes(tables)
     parcels = residential(tables["parcel_properties"], tables["propertylandusetype"],
                           small["propertylandusetype"])
     df = parcels.join(sales, "parcelid", "inner")

@@ -26,6 +26,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: list[int] | None = None   # complete versions seen by this process
 
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:012d}"
@@ -33,9 +34,15 @@ class VersionedTable:
     def versions(self) -> list[int]:
         """Batch ids of the complete versions, ascending.
 
-        Version folders are found from their data files (Spark's listing
-        hides ``_SUCCESS``); each is then confirmed by its marker.
+        Listed from storage once per process (version folders are found from
+        their data files, since Spark's listing hides ``_SUCCESS``; each is
+        confirmed by its marker), then kept up to date by ``write``.
         """
+        if self._known is None:
+            self._known = self._list()
+        return list(self._known)
+
+    def _list(self) -> list[int]:
         try:
             found = (self.spark.read.format("binaryFile")
                      .load(f"{self.root}/v*/*.parquet").select("path").collect())
@@ -66,3 +73,5 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             self.path(batch_id))
+        known = self.versions()
+        self._known = sorted(set(known) | {batch_id})
