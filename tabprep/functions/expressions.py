@@ -86,6 +86,15 @@ def interval_label(lo: float, hi: float) -> str:
     return f"({float(lo)!r}, {float(hi)!r}]"
 
 
+def linear_combination(weights: Mapping[str, float], offset: float = 0.0) -> Column:
+    """``offset + sum(weight * column)``; a null in any column gives null
+    (for example ``{"yearbuilt": -1}, 2017`` for building age)."""
+    total = F.lit(float(offset))
+    for c, w in weights.items():
+        total = total + F.lit(float(w)) * F.col(c)
+    return total
+
+
 def absolute(c: ColumnOrName) -> Column:
     return F.abs(_col(c))
 

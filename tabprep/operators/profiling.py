@@ -81,6 +81,13 @@ def null_patterns(df: DataFrame, cols: Sequence[str], suffix: str = "_missing")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def group_mean(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
+    """Mean of ``col`` per key, skipping null keys and null values (partial
+    aggregation before the shuffle)."""
+    data = df.na.drop("any", subset=list(keys))
+    return data.groupBy(*keys).agg(F.avg(col).alias(name or f"mean_{col}"))
+
+
 def value_counts(df: DataFrame, cols: Sequence[str], name: str = "rows") -> DataFrame:
     """Frequency of each non-null value (or tuple) of ``cols``."""
     return df.na.drop("any", subset=list(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias(name))

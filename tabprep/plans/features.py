@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.functions.expressions import cut, flag, parse_datetime, ratio, recode, rescale
+from tabprep.functions.expressions import (
+    cut, flag, linear_combination, parse_datetime, ratio, recode, rescale,
+)
 from tabprep.operators.stats import approx_quantiles, exact_quantiles, min_max
 from tabprep.plans.constants import (
     ACRES_BINS, AGE_BINS, AGE_YEAR, CITY_OF_LA, COUNTY_FLAGS, COUNTY_NAMES, LOGERROR_EDGES,
@@ -74,7 +76,7 @@ def basic_derivations(df: DataFrame, names: dict | None = None) -> DataFrame:
         "latitude": rescale(n["latitude"], 1e6),
         "longitude": rescale(n["longitude"], 1e6),
         "census_tract": rescale(n["tract"], 1e6),
-        "bed_and_bath": F.col(n["beds"]) + F.col(n["baths"]),
+        "bed_and_bath": linear_combination({n["beds"]: 1, n["baths"]: 1}),
         "year_built_binned": year_built_binned(n["year"]),
         "pw_build": pw,
         "pw_build_encoded": pw.cast("int"),
@@ -84,7 +86,7 @@ def basic_derivations(df: DataFrame, names: dict | None = None) -> DataFrame:
 def property_features(df: DataFrame) -> DataFrame:
     """Add the twelve engineered features (over source column names)."""
     feats = {
-        "age": F.lit(float(AGE_YEAR)) - F.col("yearbuilt"),
+        "age": linear_combination({"yearbuilt": -1}, AGE_YEAR),
         "tax_rate": ratio("taxamount", "taxvaluedollarcnt", 100),
         "acres": rescale("lotsizesquarefeet", 43560),
         "structure_dollar_per_sqft": ratio("structuretaxvaluedollarcnt",

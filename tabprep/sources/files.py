@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -83,22 +84,35 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` (or any headed CSV).
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             null_tokens: Sequence[str] | None = None) -> DataFrame:
+    """Read a CSV folder written by ``write_csv``, or any headed CSV.
 
-    With a schema the types are declared; without one they are inferred.
+    With a schema the types are declared.  Without one, types are inferred.
+    ``null_tokens`` (such as ``["", "NA", "null", "None", "NaN"]``) are read
+    as missing values.  Columns are then read as text, the tokens become
+    null, and each column is cast to its declared type, or to a number when
+    every remaining value is numeric (one checking job for all columns).
     """
     reader = (spark.read.option("header", True)
-              .option("nullValue", CSV_NULL)
-              .option("emptyValue", "")
               .option("escape", '"')
               .option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("mode", "FAILFAST")
               .option("dateFormat", "yyyy-MM-dd"))
+    if null_tokens is None:
+        reader = reader.option("nullValue", CSV_NULL).option("emptyValue", "")
+        if schema is not None:
+            return reader.schema(schema).csv(path)
+        return reader.option("inferSchema", True).csv(path)
+    tokens = list(null_tokens)
+    text = reader.option("inferSchema", False).csv(path)
+    cleaned = text.select(*[F.when(F.col(c).isin(tokens) | F.col(c).isNull(), F.lit(None))
+                            .otherwise(F.col(c)).alias(c) for c in text.columns])
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+        return cleaned.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    bad = cleaned.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull())
+                        .alias(c) for c in cleaned.columns]).first()
+    return cleaned.select(*[(F.col(c).cast("double") if bad[c] == 0 else F.col(c)).alias(c)
+                            for c in cleaned.columns])

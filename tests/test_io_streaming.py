@@ -15,6 +15,7 @@ from tabprep.plans import profiles, properties
 from tabprep.plans.acquisition import acquisition_plan
 from tabprep.plans.reference_sql import reference_sql
 from tabprep.sources.files import read_csv, stored_table, write_csv
+from tabprep.sources.tables import PREDICTIONS as PREDICTION_SCHEMA
 from tabprep.sources.tables import read_table, read_tables
 from tabprep.streaming import sales as streams
 
@@ -137,3 +138,39 @@ def test_acquisition_plan_broadcasts_lookups_and_uses_no_python(spark):
     assert "BroadcastHashJoin" in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "LessThanOrEqual(transactiondate,2017-12-31)" in text
+
+
+def test_csv_null_tokens_and_type_recovery(spark, scratch):
+    path = os.path.join(scratch, "tokens")
+    os.makedirs(path)
+    with open(os.path.join(path, "part.csv"), "w") as f:
+        f.write("a,b,c\n1.5,NA,x\nnull,2,None\n3,,y\n")
+    df = read_csv(spark, path, null_tokens=["", "NA", "null", "None", "NaN"])
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["double", "double", "string"]
+    assert [tuple(r) for r in df.collect()] == [(1.5, None, "x"), (None, 2.0, None), (3.0, None, "y")]
+
+
+def test_group_mean_and_linear_combination(spark):
+    from tabprep.functions.expressions import linear_combination
+    from tabprep.operators.profiling import group_mean
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", None), (None, 9.0), ("b", 2.0)],
+                               "k string, v double")
+    assert dict(group_mean(df, ["k"], "v").collect()) == {"a": 2.0, "b": 2.0}
+    ages = df.select(linear_combination({"v": -1}, 2017).alias("age")).collect()
+    assert [r.age for r in ages] == [2016.0, 2014.0, None, 2008.0, 2015.0]
+
+
+def test_incomplete_stream_versions_are_ignored(spark, scratch):
+    from tabprep.streaming.tables import VersionedTable
+
+    table = VersionedTable(spark, os.path.join(scratch, "t"), PREDICTION_SCHEMA)
+    sales = read_table(spark, sf("sf0.001"), "parcel_predictions")
+    table.write(sales.limit(3), 0)
+    # A version whose job never committed: data files but no success marker.
+    sales.limit(5).write.parquet(table.path(1))
+    os.remove(os.path.join(table.path(1), "_SUCCESS"))
+    fresh = VersionedTable(spark, table.root, PREDICTION_SCHEMA)
+    assert fresh.versions() == [0]
+    assert fresh.before(2).count() == 3
+    assert fresh.current().count() == 3
