@@ -211,11 +211,16 @@ def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 10)
                 lo, hi = lo - 0.5, hi + 0.5
             spans[c] = (lo, hi)
         if spans:
-            pairs = F.array(*[F.struct(F.lit(c).alias("column"),
-                                       _bin_expr(F.col(c).cast("double"), lo, hi, bins).alias("bin"))
-                              for c, (lo, hi) in spans.items()])
-            counts = (df.select(F.inline(pairs)).where(F.col("bin").isNotNull())
-                      .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("rows")))
+            # Unpivot plain bin numbers by position; names are attached after
+            # the partial aggregation, on one row per (column, bin).
+            names = list(spans)
+            binned = F.array(*[_bin_expr(F.col(c).cast("double"), lo, hi, bins)
+                               for c, (lo, hi) in spans.items()])
+            counts = (df.select(F.posexplode(binned).alias("pos", "bin"))
+                      .where(F.col("bin").isNotNull())
+                      .groupBy("pos", "bin").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.element_at(F.array(*[F.lit(c) for c in names]),
+                                           F.col("pos") + 1).alias("column"), "bin", "rows"))
             # The bin grid is (numeric columns x bins) rows, known on the driver.
             grid_rows = [(c, b, lo + b * (hi - lo) / bins, lo + (b + 1) * (hi - lo) / bins)
                          for c, (lo, hi) in spans.items() for b in range(bins)]

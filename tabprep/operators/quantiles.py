@@ -51,11 +51,20 @@ class _Target:
 
 
 def _long(df: DataFrame, cols: Sequence[str], group: str | None) -> DataFrame:
-    """(c, g, v) rows: column name, group value and non-null value as double."""
+    """(c, g, v) rows: column name, group value and non-null value as double.
+
+    One column needs no unpivot; several are unpivoted as a plain array of
+    values by position, with the name looked up from the position."""
     g = F.col(group) if group else F.lit(None).cast("string")
-    pairs = F.array(*[F.struct(F.lit(c).alias("c"), g.alias("g"),
-                               F.col(c).cast("double").alias("v")) for c in cols])
-    return df.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    if len(cols) == 1:
+        out = df.select(F.lit(cols[0]).alias("c"), g.alias("g"),
+                        F.col(cols[0]).cast("double").alias("v"))
+    else:
+        names = F.array(*[F.lit(c) for c in cols])
+        out = (df.select(g.alias("g"), F.posexplode(F.array(*[F.col(c).cast("double")
+                                                               for c in cols])).alias("pos", "v"))
+               .select(F.element_at(names, F.col("pos") + 1).alias("c"), "g", "v"))
+    return out.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
 def _in_brackets(long: DataFrame, targets: list[_Target], gtype: str) -> DataFrame:

@@ -87,11 +87,12 @@ def value_frequencies(df: DataFrame, cols: Sequence[str], value_type: str = "dou
     a partial aggregate, so a hot value costs one map-side counter, never a
     large group in one task.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(value_type).alias("value"))
-                      for c in cols])
-    return (df.select(F.inline(pairs))
+    values = F.array(*[F.col(c).cast(value_type) for c in cols])
+    names = F.array(*[F.lit(c) for c in cols])
+    return (df.select(F.posexplode(values).alias("pos", "value"))
             .where(F.col("value").isNotNull())
-            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
+            .groupBy("pos", "value").agg(F.count(F.lit(1)).alias("count"))
+            .select(F.element_at(names, F.col("pos") + 1).alias("column"), "value", "count"))
 
 
 def top_values(freq: DataFrame) -> DataFrame:
