@@ -122,10 +122,12 @@ def overview(df: DataFrame, exact: bool = True) -> DataFrame:
     num = set(numeric_columns(df))
     strs = string_columns(df)
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    # Small inputs get their quartiles in the same aggregate; large ones by
-    # distributed selection, plugged in as literals.
-    in_agg = not exact or is_small(df)
-    fitted = {} if in_agg else quantiles(df, sorted(num), [0.25, 0.5, 0.75])
+    # Exact quartiles come from their own job (one-pass or distributed
+    # selection by input size) and are plugged in as literals; the wide
+    # aggregate keeps only cheap statistics.
+    in_agg = not exact
+    fitted = {} if in_agg else quantiles(df, [c for c in df.columns if c in num],
+                                         [0.25, 0.5, 0.75])
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)

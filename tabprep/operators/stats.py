@@ -49,13 +49,16 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
         got = select_ranks(df.select(*cols), cols, probs)
         return {c: got.get((c, None), [None] * len(probs)) for c in cols}
     arr = F.array(*[F.lit(float(p)) for p in probs])
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"q{i}")
-                   for i, c in enumerate(cols)]).first()
-    out = {}
-    for i, c in enumerate(cols):
-        vals = row[f"q{i}"]
-        out[c] = list(vals) if vals is not None else [None] * len(probs)
-    return out
+    if len(cols) == 1:
+        vals = df.agg(F.percentile(F.col(cols[0]).cast("double"), arr)).first()[0]
+        return {cols[0]: list(vals) if vals is not None else [None] * len(probs)}
+    # Several columns: unpivot the values by position and group by it, so each
+    # column's final merge runs in its own task instead of all in one.
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    rows = (df.select(F.posexplode(values).alias("pos", "v")).where(F.col("v").isNotNull())
+            .groupBy("pos").agg(F.percentile("v", arr).alias("q")).collect())
+    found = {r["pos"]: list(r["q"]) for r in rows}
+    return {c: found.get(i, [None] * len(probs)) for i, c in enumerate(cols)}
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
