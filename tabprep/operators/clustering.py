@@ -162,9 +162,13 @@ def _sorted_fit(features, centers, cost) -> KMeansFit:
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 123, n_init: int = 2,
-               max_iter: int = 300, points: DataFrame | None = None,
+               max_iter: int = 30, points: DataFrame | None = None,
                start: list[tuple] | None = None) -> KMeansFit:
-    """Fit k-means on the non-null rows of ``features`` (see the module notes)."""
+    """Fit k-means on the non-null rows of ``features`` (see the module notes).
+
+    MLlib runs at most ``max_iter`` iterations from each seed; the Lloyd
+    polish that follows always runs to a fixed point.
+    """
     pts = points if points is not None else materialize(weighted_points(df, features))
     distinct = pts.count()
     if distinct == 0:
