@@ -262,3 +262,38 @@ def fill_property_modes(spark: SparkSession, base: str) -> DataFrame:
 
     props = read_table(spark, base, "parcel_properties").select("parcelid", *MODE_FILL_COLUMNS)
     return fill_mode(props, MODE_FILL_COLUMNS)
+
+
+def zip_log_error_tests(spark: SparkSession, base: str) -> DataFrame:
+    """Welch's t statistic of each zip code's mean log error against all other
+    acquired sales, with its Welch-Satterthwaite degrees of freedom.
+
+    Over acquired rows with a zip code and a log error.  The overall count,
+    mean and sum of squared deviations come back as three literals; per zip
+    the same statistics are a partial aggregate, and the rest of the table's
+    statistics follow from the exact parallel-variance identity.  Zips (or
+    rests) with fewer than two sales get a null statistic.
+    """
+    rows = (acquired(spark, base).select(F.col("regionidzip").alias("zip_code"), "logerror")
+            .where(F.col("zip_code").isNotNull() & F.col("logerror").isNotNull()))
+    total = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("m"),
+                     (F.var_pop("logerror") * F.count(F.lit(1))).alias("m2")).first()
+    n_all, mean_all, m2_all = total["n"], total["m"], total["m2"]
+    if not n_all:
+        return spark.createDataFrame([], "zip_code double, sales bigint, mean_log_error double, "
+                                         "rest_mean_log_error double, t_stat double, dof double")
+    per = rows.groupBy("zip_code").agg(F.count(F.lit(1)).alias("sales"),
+                                       F.avg("logerror").alias("mean_log_error"),
+                                       (F.var_pop("logerror") * F.count(F.lit(1))).alias("m2"))
+    n, mean, m2 = F.col("sales").cast("double"), F.col("mean_log_error"), F.col("m2")
+    n_rest = F.lit(float(n_all)) - n
+    mean_rest = (F.lit(float(n_all) * mean_all) - n * mean) / n_rest
+    m2_rest = F.lit(m2_all) - m2 - (mean_rest - mean) ** 2 * n * n_rest / F.lit(float(n_all))
+    a = (m2 / (n - 1)) / n
+    b = (F.greatest(m2_rest, F.lit(0.0)) / (n_rest - 1)) / n_rest
+    valid = (n >= 2) & (n_rest >= 2) & ((a + b) > 0)
+    t = F.when(valid, (mean - mean_rest) / F.sqrt(a + b))
+    dof = F.when(valid, (a + b) ** 2 / (a ** 2 / (n - 1) + b ** 2 / (n_rest - 1)))
+    return per.select("zip_code", "sales", "mean_log_error",
+                      F.when(n_rest > 0, mean_rest).alias("rest_mean_log_error"),
+                      t.alias("t_stat"), dof.alias("dof"))
