@@ -19,7 +19,7 @@ from tabprep.operators.scaling import fit_minmax
 from tabprep.operators.selection import f_scores, score_table, select_k_best
 from tabprep.operators.splitting import fit_split
 from tabprep.plans import features as feat
-from tabprep.plans.acquisition import acquire_properties, acquire_trimmed
+from tabprep.plans.acquisition import acquire_properties, trimmed
 from tabprep.plans.constants import (
     BASIC_OUTLIER_COLUMNS, BASIC_RENAMES, BASIC_SCALED, FULL_OUTLIER_COLUMNS, FULL_RENAMES,
     FULL_SCALED,
@@ -119,9 +119,9 @@ def prepare_properties_basic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prepare_properties_full(spark: SparkSession, base: str) -> DataFrame:
-    trimmed = acquire_trimmed(spark, base, scratch_path(spark, "trimmed"),
-                              scratch_path(spark, "acquired"), keep_key=True)
-    return prepare_full(trimmed)
+    # The trimmed columns are a projection of the stored acquisition.
+    acq = acquire_properties(spark, base, scratch_path(spark, "acquired"))
+    return prepare_full(trimmed(acq, keep_key=True))
 
 
 def _write_splits(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
