@@ -174,3 +174,24 @@ def test_incomplete_stream_versions_are_ignored(spark, scratch):
     assert fresh.versions() == [0]
     assert fresh.before(2).count() == 3
     assert fresh.current().count() == 3
+
+
+def test_jdbc_reads_every_row_once_in_parallel_ranges(spark):
+    import uuid
+
+    from tabprep.sources.jdbc import read_jdbc_table, write_jdbc_table
+
+    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    # Keys with gaps and a far outlier, so the ranges are uneven.
+    rows = [(k, float(k) / 3, k % 5 == 0) for k in list(range(1, 200)) + [5000, 10**9]]
+    df = spark.createDataFrame(rows, "k long, v double, f boolean")
+    write_jdbc_table(df, url, "numbers", derby)
+    schema = df.schema
+    back = read_jdbc_table(spark, url, "numbers", "k", num_partitions=6, properties=derby,
+                           schema=schema)
+    assert back.rdd.getNumPartitions() == 6
+    assert sorted(back.collect()) == sorted(df.collect())
+    empty = spark.createDataFrame([], schema)
+    write_jdbc_table(empty, url, "nothing", derby)
+    assert read_jdbc_table(spark, url, "nothing", "k", properties=derby, schema=schema).count() == 0
