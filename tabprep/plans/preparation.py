@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.expressions import flag, rescale
 from tabprep.operators.cleaning import discard_outliers, drop_incomplete, drop_sparse, fill_mode
 from tabprep.operators.clustering import elbow_curve, fit_kmeans
-from tabprep.operators.profiling import value_counts
+from tabprep.operators.profiling import box_stats, value_counts
 from tabprep.operators.scaling import fit_minmax
 from tabprep.operators.selection import f_scores, score_table, select_k_best
 from tabprep.operators.splitting import fit_split
@@ -178,8 +178,8 @@ def explore_properties_basic(spark: SparkSession, base: str) -> DataFrame:
     Divides the splits by county, scales the eight basic columns with one
     scaler fitted on the whole train split, and on the train split computes:
     the county-flag elbow and its two-cluster fit, the log-error F scores of
-    the six features (with the top three marked), and mean log error and row
-    counts per county.
+    the six features (with the top three marked), mean log error and row
+    counts per county, and the box-plot statistics of log error per county.
     """
     prepared = materialize(prepare_properties_basic(spark, base))
     train = prepared.where(F.col("split") == "train")
@@ -209,6 +209,10 @@ def explore_properties_basic(spark: SparkSession, base: str) -> DataFrame:
     for r in (train.where(F.col("county").isNotNull()).groupBy("county")
               .agg(F.avg("log_error").alias("m")).collect()):
         rows.append(("train_mean_log_error", r["county"], r["m"]))
+    # The box chart of log error by county, as its statistics.
+    for r in box_stats(train, "log_error", "county").collect():
+        for stat in ("rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"):
+            rows.append((f"box_{stat}", r["county"], float(r[stat])))
     return spark.createDataFrame(rows, "section string, name string, value double")
 
 
