@@ -81,3 +81,38 @@ def test_drop_incomplete_matches_pandas(spark, rows):
     pdf = pd.DataFrame(rows, columns=["x", "s"]).dropna()
     want = sorted(tuple(r) for r in pdf.itertuples(index=False))
     assert got == want
+
+
+@SETTINGS
+@given(keys=st.sets(st.integers(-10**12, 10**12), min_size=0, max_size=60),
+       parts=st.integers(1, 7))
+def test_split_sizes_are_exact_for_any_keys(spark, keys, parts):
+    from pyspark.sql import functions as F
+
+    from tabprep.operators.splitting import split, split_sizes
+
+    df = spark.createDataFrame([(k,) for k in keys], "key long")
+    a = {r.key: r.split for r in split(df, "key").collect()}
+    b = {r.key: r.split for r in split(df.repartition(parts, F.rand(3)), "key").collect()}
+    assert a == b
+    sizes = split_sizes(len(keys))
+    assert {s: sum(1 for v in a.values() if v == s) for s in sizes} == sizes
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.integers(-50, 50).map(float), finite), min_size=1,
+                       max_size=60),
+       probs=st.lists(st.floats(min_value=0, max_value=1), min_size=1, max_size=3))
+def test_distributed_selection_matches_percentile(spark, monkeypatch, values, probs):
+    import tabprep.operators.quantiles as q
+
+    monkeypatch.setattr(q, "SKETCH_ACCURACY", 20)
+    monkeypatch.setattr(q, "MAX_BRACKET_VALUES", 4)
+    df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(values)], "x double, g long")
+    got = q.select_ranks(df, ["x"], probs)
+    want = exact_quantiles(df, ["x"], probs)["x"]
+    if want[0] is None:
+        assert got == {}
+    else:
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+                   for a, b in zip(got[("x", None)], want))
