@@ -15,22 +15,20 @@ from pyspark.sql import functions as F
 APPROX_ACCURACY = 10_000
 
 
-# Inputs the optimizer estimates at or below this size use Spark's one-pass
-# exact ``percentile``; larger ones use distributed selection (see
+# Inputs with at most this many rows use Spark's one-pass exact
+# ``percentile``; larger ones use distributed selection (see
 # ``tabprep.operators.quantiles``), whose memory does not grow with the data.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
+SMALL_INPUT_ROWS = 1_000_000
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no job runs)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 2 ** 63 - 1
-
-
-def is_small(df: DataFrame) -> bool:
-    return estimated_bytes(df) <= SMALL_INPUT_BYTES
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (default
+    ``SMALL_INPUT_ROWS``).  The count stops after ``max_rows + 1`` rows, so the
+    check is cheap however large the input is."""
+    limit = SMALL_INPUT_ROWS if max_rows is None else max_rows
+    if limit < 0:
+        return False
+    return df.limit(limit + 1).count() <= limit
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
@@ -38,8 +36,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
 
     Matches the usual "type 7" definition: 1, 2, 4, 8 give quartiles 1.75
     and 5.  A column without values gives ``None`` for every probability.
-    Small inputs take one aggregation job for all columns; large ones take
-    distributed selection.
+    Inputs of at most ``SMALL_INPUT_ROWS`` rows take one aggregation job for
+    all columns; larger ones take distributed selection.
     """
     if not cols:
         return {}
