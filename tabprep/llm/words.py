@@ -57,11 +57,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def blocks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of at most BLOCK_BYTES together, or one longer text."""
+def blocks(bounds: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of at most ``size`` bytes together, or one longer text."""
     first, n = 0, len(bounds) - 1
     while first < n:
-        last = int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1
+        last = int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1
         last = min(max(last, first + 1), n)
         yield first, last
         first = last
