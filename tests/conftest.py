@@ -9,14 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tabprep-test-")

@@ -9,7 +9,7 @@ import os
 import pandas as pd
 
 from compare import assert_same, duck
-from conftest import sf
+from compare import sf
 from tabprep.operators.profiling import quartile_table
 from tabprep.plans import profiles, properties
 from tabprep.plans.acquisition import acquisition_plan

@@ -9,7 +9,7 @@ import math
 import pytest
 
 from compare import duck
-from conftest import sf
+from compare import sf
 from tabprep.operators.splitting import split_sizes
 from tabprep.plans import places, preparation, profiles
 from tabprep.plans.reference_sql import reference_sql

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import sf
+from compare import sf
 from tabprep.functions.expressions import cut
 from tabprep.operators.cleaning import drop_incomplete
 from tabprep.operators.stats import exact_quantiles, modes
