@@ -146,21 +146,29 @@ def _links_of_blocks(percent: int):
 def _remaining_links(index: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between different groups among sets that share an index shingle.
 
-    Sets that share a shingle are dealt to blocks of bounded size, and blocks meet in
-    pairs, so rows grow with the number of blocks and not of pairs.
+    Sets that are candidates of each other, directly or through others, form
+    families, and each family is dealt to blocks of bounded size.  Two blocks meet
+    once if any shingle occurs in both.  Rows grow with the number of blocks and not of pairs of sets.
     """
     marked = index.join(groups, F.col("id") == F.col("node"), "left").select(
         "shingle", "id", "n", F.coalesce("component", "id").alias("grp"))
-    mixed = (marked.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.sum("n").alias("total"))
-             .where("low <> high").select("shingle", F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks")))
-    blocks = (marked.join(mixed, "shingle").join(sets, "id")
-              .groupBy("shingle", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
-              .agg(F.collect_list(F.struct("id", "grp", "shingles")).alias("members")))
-    blocks = materialize(blocks, "blocks")
-    left = blocks.select("shingle", F.col("block").alias("block1"), F.col("members").alias("x"))
-    right = blocks.select("shingle", F.col("block").alias("block2"), F.col("members").alias("y"))
-    return left.join(right, "shingle").where("block1 <= block2").select("x", "y").mapInArrow(
-        _links_of_blocks(percent), "a long, b long")
+    mixed = (marked.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.min("id").alias("least"))
+             .where("low <> high").select("shingle", "least"))
+    marked = materialize(marked.join(mixed, "shingle"), "mixed")
+    families = connected_components(marked.select("id", "least")).toDF("id", "family")
+    members = marked.select("id", "n", "grp").distinct().join(families, "id")
+    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    members = materialize(members.join(parts, "family").select(
+        "id", "grp", "family", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")), "members")
+    blocks = materialize(members.join(sets, "id").groupBy("family", "part")
+                         .agg(F.collect_list(F.struct("id", "grp", "shingles")).alias("sets")), "blocks")
+
+    places = marked.select("shingle", "id").join(members, "id").select("shingle", "family", "part").distinct()
+    meetings = (places.join(places.select("shingle", F.col("part").alias("part2")), "shingle")
+                .where("part <= part2").select("family", "part", "part2").distinct())
+    return (meetings.join(blocks.withColumnRenamed("sets", "x"), ["family", "part"])
+            .join(blocks.select("family", F.col("part").alias("part2"), F.col("sets").alias("y")), ["family", "part2"])
+            .select("x", "y").mapInArrow(_links_of_blocks(percent), "a long, b long"))
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -204,9 +212,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
               .select("id", "n", F.explode(F.slice("found", F.lit(1), (F.size("found") - needed + 1).cast("int"))).alias("one")))
     index = materialize(rarest.select("id", "n", F.col("one.shingle").alias("shingle")), "index")
 
-    centres = index.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("id", "shingle"), "id")).alias("least")).select(
-        "shingle", F.col("least.id").alias("centre"))
+    centres = index.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("id", "shingle"), "id", "n")).alias("least")).select(
+        "shingle", F.col("least.id").alias("centre"), F.col("least.n").alias("centre_n"))
     pairs = (index.join(centres, "shingle").where("id <> centre")
+             .where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
              .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
     links = materialize(
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
