@@ -105,6 +105,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 
     Only one row in each group of ids is copied to the group before it, and texts are shuffled once.
     """
+    docs = docs.select("doc_id", *columns)
     borders = materialize(_first_of_next_group(docs.select("doc_id")), "borders")
     side = F.broadcast(borders) if borders.count() <= BROADCAST_ROWS else borders
     copied = docs.join(side, F.col("doc_id") == F.col("next_id")).select(

@@ -24,7 +24,7 @@ def capped_shares(sizes: list[int], weights: list[float], cap: float) -> list[fl
         unit = left / sum(weights[k] for k in open_ones)
         full = [k for k in open_ones if weights[k] * unit > cap * sizes[k]]
         for k in full or open_ones:
-            out[k] = cap * sizes[k] if full else weights[k] * unit
+            out[k] = float(cap * sizes[k]) if full else weights[k] * unit
             left -= out[k] if full else 0
         open_ones = [k for k in open_ones if full and k not in set(full)]
     return out
