@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.functions.expressions import null_count
-from tabprep.operators.quantiles import select_ranks
+from tabprep.operators.quantiles import group_quantiles
 from tabprep.operators.relational import bounded_rows, maybe_broadcast
-from tabprep.operators.stats import is_small, min_max, quantiles, top_values, value_frequencies
+from tabprep.operators.stats import min_max, quantiles, top_values, value_frequencies
+from tabprep.session import materialize
 
 NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
            T.DecimalType)
@@ -122,9 +123,8 @@ def overview(df: DataFrame, exact: bool = True) -> DataFrame:
     num = set(numeric_columns(df))
     strs = string_columns(df)
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    # Exact quartiles come from their own job (one-pass or distributed
-    # selection by input size) and are plugged in as literals; the wide
-    # aggregate keeps only cheap statistics.
+    # Exact quartiles come from their own jobs and are plugged in as literals;
+    # the wide aggregate keeps only cheap statistics.
     in_agg = not exact
     fitted = {} if in_agg else quantiles(df, [c for c in df.columns if c in num],
                                          [0.25, 0.5, 0.75])
@@ -137,8 +137,7 @@ def overview(df: DataFrame, exact: bool = True) -> DataFrame:
             aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
                      F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
             if in_agg:
-                aggs.append((F.percentile(x, probs) if exact
-                             else F.percentile_approx(x, probs, 10_000)).alias(f"q{i}"))
+                aggs.append(F.percentile_approx(x, probs, 10_000).alias(f"q{i}"))
     stats = df.agg(*aggs)
     if not in_agg:
         stats = stats.withColumns({
@@ -255,27 +254,11 @@ def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5) -> DataFram
     one row per group on that side.
     """
     data = df.select(by, value).where(F.col(by).isNotNull() & F.col(value).isNotNull())
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    if is_small(data):
-        quart = (data.groupBy(by)
-                 .agg(F.count(F.lit(1)).alias("rows"), F.percentile(F.col(value), probs).alias("__q"))
-                 .select(by, "rows", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                         F.col("__q")[2].alias("q3")))
-    else:
-        got = select_ranks(data, [value], [0.25, 0.5, 0.75], group=by)
-        dtype = data.schema[by].dataType.simpleString()
-        fitted = data.sparkSession.createDataFrame(
-            [(g, *q) for (_, g), q in got.items()],
-            f"{by} {dtype}, q1 double, median double, q3 double")
-        counts = data.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
-        # One row per group on both sides.
-        quart = counts.join(fitted, by).select(by, "rows", "q1", "median", "q3")
-    quart = (quart.withColumn("__lo", F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1")))
-             .withColumn("__hi", F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))))
-    # One row per group: computed once, and broadcast into the whisker pass
-    # when the group count is proven small, so a hot group is never shuffled.
-    quart = quart.persist()
-    fences = maybe_broadcast(quart.select(by, "__lo", "__hi"), bounded_rows([quart])[0])
+    quart = (group_quantiles(data, value, [0.25, 0.5, 0.75], by)
+             .select(by, "rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
+    spread = F.lit(whis) * (F.col("q3") - F.col("q1"))
+    quart = materialize(quart.withColumns({"__lo": F.col("q1") - spread, "__hi": F.col("q3") + spread}), "quartiles")
+    fences = quart.select(by, "__lo", "__hi")
     v = F.col(value)
     whiskers = (data.join(fences, by)
                 .groupBy(by)

@@ -1,189 +1,117 @@
 """Exact quantiles by distributed selection.
 
-Linearly interpolated quantiles (position ``p*(n-1)`` of the n sorted
-non-null values) need the values at two adjacent exact ranks.  Spark's
-``percentile`` finds them by merging a map of every distinct value into one
-task, which does not survive continuous columns at scale.  Here the ranks
-are found with bounded memory everywhere:
-
-1. One aggregation: count, min, max and a quantile sketch
-   (``percentile_approx``) at probabilities just below and above each target,
-   giving a narrow bracket of values that should hold the target ranks.
-2. One aggregation: exact counts of values below and inside every bracket; a
-   bracket that misses its ranks falls back to the whole range.
-3. One aggregation over only the values inside brackets: (value, count)
-   pairs, returned to the driver, which reads off the exact ranks.  If the
-   brackets hold too many distinct values, each is first narrowed by another
-   sketch over its own rows (the rank error shrinks by the sketch accuracy
-   every round).
-
-Every step is a partial aggregation, so a hot value or a hot group costs a
-counter, not a large task.  Per-group quantiles key every statistic on the
-group value; the number of groups times probabilities must fit on the driver.
+Linearly interpolated quantiles (position ``p*(n-1)`` of the n sorted values)
+need the values at two adjacent exact ranks.  Spark's ``percentile`` finds them
+by merging a map of every distinct value into one task, which does not survive
+continuous columns at scale.  Here each pass counts values in a bounded number
+of ordered bins and keeps, for every wanted rank, the one bin that holds it:
+
+1. All values are binned by sign and magnitude.
+2. While a bin with a wanted rank holds several distinct values, only its values
+   are read again, in ``BINS`` equal parts between its least and greatest value.
+
+Every pass is a partial aggregation, so a hot value or group costs a counter.
+Two or three passes are usual.  Nulls and NaN are missing values.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 1000        # rank error of a bracket sketch: n / SKETCH_ACCURACY
-MAX_BRACKET_VALUES = 200_000  # distinct values read to the driver per round, all brackets
-MAX_ROUNDS = 6
+from tabprep.session import materialize
 
+#: Parts into which a bin is divided when it is read again.
+BINS = 10_000
+#: Bins of the first pass between two powers of two.
+BINS_IN_OCTAVE = 64
+#: Added to a binary exponent to make it positive.
+EXPONENT_SHIFT = 1100
 
-@dataclass
-class _Target:
-    key: tuple            # (column, group value)
-    n: int
-    lo_rank: int          # 0-based ranks of the two values to interpolate
-    hi_rank: int
-    lo: float | None = None
-    hi: float | None = None
-    below: int = 0
-    inside: int = 0
-    lo_value: float | None = None
-    hi_value: float | None = None
+RANKS = "c int, g int, target int, total long, rank long, lo double, hi double"
 
 
-def _long(df: DataFrame, cols: Sequence[str], group: str | None) -> DataFrame:
-    """(c, g, v) rows: column name, group value and non-null value as double.
-
-    One column needs no unpivot; several are unpivoted as a plain array of
-    values by position, with the name looked up from the position."""
-    g = F.col(group) if group else F.lit(None).cast("string")
+def _long(df: DataFrame, cols: dict[int, str], group: str | None = None) -> DataFrame:
+    """(c, g, v) rows: column number, group value and value as double, without missing values."""
+    g = (F.col(group) if group else F.lit(0)).alias("g")
     if len(cols) == 1:
-        out = df.select(F.lit(cols[0]).alias("c"), g.alias("g"),
-                        F.col(cols[0]).cast("double").alias("v"))
+        (number, name), = cols.items()
+        out = df.select(F.lit(number).alias("c"), g, F.col(name).cast("double").alias("v"))
     else:
-        names = F.array(*[F.lit(c) for c in cols])
-        out = (df.select(g.alias("g"), F.posexplode(F.array(*[F.col(c).cast("double")
-                                                               for c in cols])).alias("pos", "v"))
-               .select(F.element_at(names, F.col("pos") + 1).alias("c"), "g", "v"))
+        numbers = F.array(*[F.lit(n) for n in cols])
+        out = (df.select(g, F.posexplode(F.array(*[F.col(c).cast("double") for c in cols.values()])).alias("at", "v"))
+               .select(F.get(numbers, "at").alias("c"), "g", "v"))
     return out.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def _in_brackets(long: DataFrame, targets: list[_Target], gtype: str) -> DataFrame:
-    """Rows of ``long`` paired with every bracket of their key that they fall in.
+def _count_bins(values: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Per bin: its least and greatest value, its rows and the rows of the same key before it."""
+    bins = values.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), *more)
+    so_far = F.sum("n").over(Window.partitionBy(*keys).orderBy("bin"))
+    return bins.withColumn("before", so_far - F.col("n"))
 
-    The bracket table has one row per target; its size is known on the driver
-    and small, so it is broadcast.
-    """
-    rows = [(i, t.key[0], t.key[1], float(t.lo), float(t.hi)) for i, t in enumerate(targets)]
-    br = long.sparkSession.createDataFrame(rows, f"t int, bc string, bg {gtype}, lo double, hi double")
-    cond = ((long["c"] == F.col("bc")) & long["g"].eqNullSafe(F.col("bg"))
-            & (long["v"] <= F.col("hi")))
-    return long.join(F.broadcast(br), cond, "inner").select("t", "v", "lo", "hi")
+
+def _first_ranks(long: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """The bin of every wanted rank; targets 2i and 2i + 1 are the ranks around probability i."""
+    size = F.signum("v") * (EXPONENT_SHIFT + F.log2(F.abs("v")))
+    bins = _count_bins(long.withColumn("bin", F.floor(F.coalesce(size, F.lit(0.0)) * BINS_IN_OCTAVE)), ["c", "g"])
+    bins = bins.withColumn("total", F.sum("n").over(Window.partitionBy("c", "g")))
+    at = [F.lit(float(p)) * (F.col("total") - 1) for p in probs]
+    ranks = F.array(*[side(x).cast("long") for x in at for side in (F.floor, F.ceil)])
+    return (bins.select("*", F.posexplode(ranks).alias("target", "wanted"))
+            .where("wanted >= before and wanted < before + n")
+            .select("c", "g", "target", "total", (F.col("wanted") - F.col("before")).alias("rank"), "lo", "hi"))
+
+
+def _narrowed(long: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``ranks`` with every bin of several values replaced by the part that holds the rank."""
+    inside = ranks.where("lo < hi").groupBy(F.col("c").alias("kc"), F.col("g").alias("kg"), "lo", "hi").agg(
+        F.collect_list(F.struct("target", "total", "rank")).alias("wanted"))
+    found = long.join(inside, (F.col("c") == F.col("kc")) & F.col("g").eqNullSafe(F.col("kg")) & F.col("v").between(F.col("lo"), F.col("hi")))
+    part = F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * BINS)
+    keys = ["c", "g", "was"]
+    bins = _count_bins(found.select("c", "g", F.col("lo").alias("was"), "v", "wanted", part.alias("bin")), keys, F.first("wanted").alias("wanted"))
+    inner = (bins.select("c", "g", "lo", "hi", "n", "before", F.inline("wanted")).where("rank >= before and rank < before + n")
+             .select("c", "g", "target", "total", (F.col("rank") - F.col("before")).alias("rank"), "lo", "hi"))
+    return ranks.where("lo = hi").union(inner)
 
 
-def _sketch_brackets(rows: DataFrame, key_cols: list[str], targets: dict, rel: dict) -> dict:
-    """Brackets from one sketch per key over ``rows``.
+def _between(low: float, high: float, p: float, total: int) -> float:
+    x = p * (total - 1)
+    return low if low == high else low + (x - int(x)) * (high - low)
 
-    ``targets`` maps a key tuple to the target indices it serves and ``rel``
-    maps a target index to (rank offset, rows) within the sketched rows.
+
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
+    """Exact quantiles per column; a column without values has None for each probability.
+
+    The driver holds two ranks per column and probability between passes.
     """
-    eps = 2.0 / SKETCH_ACCURACY
-    probs = {}
-    for i, (off, n, lo_rank, hi_rank) in rel.items():
-        probs[i] = (max(0.0, (lo_rank - off) / n - eps), min(1.0, (hi_rank - off + 1) / n + eps))
-    plist = sorted({p for ab in probs.values() for p in ab})
-    stats = (rows.groupBy(*key_cols)
-             .agg(F.percentile_approx("v", F.array(*[F.lit(p) for p in plist]),
-                                      SKETCH_ACCURACY).alias("q"))
-             .collect())
-    out = {}
-    for r in stats:
-        q = dict(zip(plist, r["q"]))
-        for i in targets.get(tuple(r[k] for k in key_cols), []):
-            a, b = probs[i]
-            out[i] = (q[a], q[b])
-    return out
-
-
-def select_ranks(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                 group: str | None = None) -> dict[tuple, list]:
-    """Exact interpolated quantiles per (column, group value).
-
-    Returns ``{(column, group): [q for p in probs]}`` (group is None when not
-    grouping).  Keys without a non-null value are absent.
+    rows = _first_ranks(_long(df, dict(enumerate(cols))), probs).collect()
+    while unsettled := [r for r in rows if r["lo"] < r["hi"]]:
+        long = _long(df, {c: cols[c] for c in sorted({r["c"] for r in unsettled})})
+        found = _narrowed(long, df.sparkSession.createDataFrame(unsettled, RANKS)).collect()
+        rows = [r for r in rows if r["lo"] == r["hi"]] + found
+    found = {(r["c"], r["target"]): (r["lo"], r["total"]) for r in rows}
+    return {name: [_between(found[c, 2 * i][0], found[c, 2 * i + 1][0], p, found[c, 0][1]) if (c, 0) in found else None
+                   for i, p in enumerate(probs)] for c, name in enumerate(cols)}
+
+
+def group_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: str) -> DataFrame:
+    """(``by``, rows, q): per group the number of its values and their exact quantiles as an array.
+
+    Ranks of all groups stay in a stored table, so the number of groups is not limited.
     """
-    gtype = df.schema[group].dataType.simpleString() if group else "string"
-    long = _long(df, cols, group)
-    eps = 2.0 / SKETCH_ACCURACY
-    # Step 1: sizes, ranges and sketches for every key in one job.
-    base = {}
-    all_probs = sorted({max(0.0, p - eps) for p in probs} | {min(1.0, p + eps) for p in probs})
-    stats = (long.groupBy("c", "g")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"),
-                  F.percentile_approx("v", F.array(*[F.lit(p) for p in all_probs]),
-                                      SKETCH_ACCURACY).alias("q"))
-             .collect())
-    targets: list[_Target] = []
-    index: dict[tuple, list[int]] = {}
-    for r in stats:
-        key, n = (r["c"], r["g"]), r["n"]
-        base[key] = (r["mn"], r["mx"])
-        q = dict(zip(all_probs, r["q"]))
-        for p in probs:
-            x = p * (n - 1)
-            t = _Target(key, n, math.floor(x), math.ceil(x))
-            t.lo, t.hi = q[max(0.0, p - eps)], q[min(1.0, p + eps)]
-            index.setdefault(key, []).append(len(targets))
-            targets.append(t)
-    if not targets:
-        return {}
-    live = list(range(len(targets)))
-    for round_ in range(MAX_ROUNDS):
-        sel = [targets[i] for i in live]
-        # Step 2: exact position of every bracket.
-        paired = _in_brackets(long, sel, gtype)
-        for r in (paired.groupBy("t")
-                  .agg(F.count_if(F.col("v") < F.col("lo")).alias("below"),
-                       F.count_if(F.col("v") >= F.col("lo")).alias("inside"))
-                  .collect()):
-            sel[r["t"]].below, sel[r["t"]].inside = r["below"], r["inside"]
-        widened = False
-        for t in sel:
-            if not (t.below <= t.lo_rank and t.below + t.inside > t.hi_rank):
-                t.lo, t.hi = base[t.key]
-                t.below, t.inside = 0, t.n
-                widened = True
-        if widened:
-            paired = _in_brackets(long, sel, gtype)
-        # Step 3: the distinct values inside the brackets, if few enough.
-        inside = paired.where(F.col("v") >= F.col("lo"))
-        freq = inside.groupBy("t", "v").agg(F.count(F.lit(1)).alias("k"))
-        last = round_ == MAX_ROUNDS - 1
-        got = freq.limit(MAX_BRACKET_VALUES + 1).collect() if not last else freq.collect()
-        if len(got) <= MAX_BRACKET_VALUES or last:
-            per: dict[int, list] = {}
-            for r in got:
-                per.setdefault(r["t"], []).append((r["v"], r["k"]))
-            for j, t in enumerate(sel):
-                acc = t.below
-                for v, k in sorted(per.get(j, [])):
-                    if acc <= t.lo_rank < acc + k:
-                        t.lo_value = v
-                    if acc <= t.hi_rank < acc + k:
-                        t.hi_value = v
-                    acc += k
-            break
-        # Narrow every bracket with a sketch over its own rows.
-        rel = {j: (t.below, t.inside, t.lo_rank, t.hi_rank) for j, t in enumerate(sel)}
-        narrowed = _sketch_brackets(inside, ["t"], {(j,): [j] for j in range(len(sel))}, rel)
-        for j, (a, b) in narrowed.items():
-            sel[j].lo, sel[j].hi = a, b
-    out: dict[tuple, list] = {}
-    for key, idx in index.items():
-        res = []
-        for i, p in zip(idx, probs):
-            t = targets[i]
-            x = p * (t.n - 1)
-            a, b = t.lo_value, t.hi_value
-            res.append(a if t.hi_rank == t.lo_rank else a + (x - t.lo_rank) * (b - a))
-        out[key] = res
-    return out
+    long = _long(df, {0: value}, by)
+    ranks = materialize(_first_ranks(long, probs), "ranks")
+    while not ranks.where("lo < hi").isEmpty():
+        ranks = materialize(_narrowed(long, ranks), "ranks")
+    ends = ranks.groupBy("g").agg(F.first("total").alias("rows"), F.sort_array(F.collect_list(F.struct("target", "lo"))).alias("at"))
+
+    def interpolated(i: int, p: float):
+        low, high = F.col("at")[2 * i]["lo"], F.col("at")[2 * i + 1]["lo"]
+        x = F.lit(float(p)) * (F.col("rows") - 1)
+        return F.when(low == high, low).otherwise(low + (x - F.floor(x)) * (high - low))
+
+    return ends.select(F.col("g").alias(by), "rows", F.array(*[interpolated(i, p) for i, p in enumerate(probs)]).alias("q"))

@@ -11,52 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabprep.operators.quantiles import column_quantiles
+
 # Relative accuracy of the approximate quantile sketch: rank error <= n / ACCURACY.
 APPROX_ACCURACY = 10_000
 
 
-# Inputs with at most this many rows use Spark's one-pass exact
-# ``percentile``; larger ones use distributed selection (see
-# ``tabprep.operators.quantiles``), whose memory does not grow with the data.
-SMALL_INPUT_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (default
-    ``SMALL_INPUT_ROWS``).  The count stops after ``max_rows + 1`` rows, so the
-    check is cheap however large the input is."""
-    limit = SMALL_INPUT_ROWS if max_rows is None else max_rows
-    if limit < 0:
-        return False
-    return df.limit(limit + 1).count() <= limit
-
-
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
-    """Linearly interpolated quantiles (position ``p*(n-1)``), nulls skipped.
+    """Linearly interpolated quantiles (position ``p*(n-1)``), nulls and NaN skipped.
 
     Matches the usual "type 7" definition: 1, 2, 4, 8 give quartiles 1.75
     and 5.  A column without values gives ``None`` for every probability.
-    Inputs of at most ``SMALL_INPUT_ROWS`` rows take one aggregation job for
-    all columns; larger ones take distributed selection.
     """
-    if not cols:
-        return {}
-    if not is_small(df):
-        from tabprep.operators.quantiles import select_ranks
-
-        got = select_ranks(df.select(*cols), cols, probs)
-        return {c: got.get((c, None), [None] * len(probs)) for c in cols}
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if len(cols) == 1:
-        vals = df.agg(F.percentile(F.col(cols[0]).cast("double"), arr)).first()[0]
-        return {cols[0]: list(vals) if vals is not None else [None] * len(probs)}
-    # Several columns: unpivot the values by position and group by it, so each
-    # column's final merge runs in its own task instead of all in one.
-    values = F.array(*[F.col(c).cast("double") for c in cols])
-    rows = (df.select(F.posexplode(values).alias("pos", "v")).where(F.col("v").isNotNull())
-            .groupBy("pos").agg(F.percentile("v", arr).alias("q")).collect())
-    found = {r["pos"]: list(r["q"]) for r in rows}
-    return {c: found.get(i, [None] * len(probs)) for i, c in enumerate(cols)}
+    return column_quantiles(df, cols, probs) if cols else {}
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],

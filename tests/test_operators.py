@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,18 +154,31 @@ def test_f_scores_and_selection(spark):
 def test_distributed_selection_refines_and_handles_a_hot_value(spark, monkeypatch):
     import tabprep.operators.quantiles as q
 
-    monkeypatch.setattr(q, "SKETCH_ACCURACY", 10)
-    monkeypatch.setattr(q, "MAX_BRACKET_VALUES", 5)
+    monkeypatch.setattr(q, "BINS", 4)
+    monkeypatch.setattr(q, "BINS_IN_OCTAVE", 1)
     # A third of the rows share one value; the rest are distinct.
-    values = [7.0] * 500 + [float(i) * 0.37 for i in range(1000)] + [None] * 10
-    df = spark.createDataFrame([(v, i % 3) for i, v in enumerate(values)], "x double, g long")
+    values = [7.0] * 500 + [float(i) * 0.37 for i in range(1000)] + [None] * 10 + [math.nan]
+    rows = [(v, i % 3 or None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "x double, g long")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = q.select_ranks(df, ["x"], probs)[("x", None)]
-    assert got == pytest.approx(exact_quantiles(df, ["x"], probs)["x"])
-    grouped = q.select_ranks(df, ["x"], [0.25, 0.75], group="g")
-    for g in range(3):
-        ref = exact_quantiles(df.where(F.col("g") == g), ["x"], [0.25, 0.75])["x"]
-        assert grouped[("x", g)] == pytest.approx(ref)
+
+    def want(of):
+        return pytest.approx(np.quantile([v for v in of if v is not None and not math.isnan(v)], probs).tolist())
+
+    assert exact_quantiles(df, ["x"], probs)["x"] == want(values)
+    grouped = {r.g: r for r in q.group_quantiles(df, "x", probs, "g").collect()}
+    assert set(grouped) == {None, 1, 2}
+    for g, r in grouped.items():
+        of = [v for v, h in rows if h == g]
+        assert r.q == want(of)
+        assert r.rows == sum(v is not None and not math.isnan(v) for v in of)
+
+
+def test_quantiles_of_infinite_negative_and_equal_values(spark):
+    df = spark.createDataFrame([(-math.inf, 3.0, None), (-2.0, 3.0, None), (0.0, 3.0, None), (5e-324, 3.0, None), (math.inf, 3.0, None)],
+                               "x double, y double, z double")
+    got = exact_quantiles(df, ["x", "y", "z"], [0.0, 0.25, 0.5, 0.75, 1.0])
+    assert got == {"x": [-math.inf, -2.0, 0.0, 5e-324, math.inf], "y": [3.0] * 5, "z": [None] * 5}
 
 
 def test_column_operators(spark):

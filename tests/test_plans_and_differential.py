@@ -106,13 +106,11 @@ def test_split_sizes_are_exact_for_any_keys(spark, keys, parts):
 def test_distributed_selection_matches_percentile(spark, monkeypatch, values, probs):
     import tabprep.operators.quantiles as q
 
-    monkeypatch.setattr(q, "SKETCH_ACCURACY", 20)
-    monkeypatch.setattr(q, "MAX_BRACKET_VALUES", 4)
+    monkeypatch.setattr(q, "BINS", 3)
     df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(values)], "x double, g long")
-    got = q.select_ranks(df, ["x"], probs)
-    want = exact_quantiles(df, ["x"], probs)["x"]
-    if want[0] is None:
-        assert got == {}
+    got = exact_quantiles(df, ["x"], probs)["x"]
+    want = df.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]))).first()[0]
+    if want is None:
+        assert got == [None] * len(probs)
     else:
-        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
-                   for a, b in zip(got[("x", None)], want))
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) for a, b in zip(got, want))

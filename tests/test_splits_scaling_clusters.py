@@ -5,10 +5,13 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import sf
 from tabprep.operators.clustering import elbow_curve, fit_kmeans
+from tabprep.plans.places import MIXED, place_elbow, points
 from tabprep.operators.scaling import fit_minmax
 from tabprep.operators.splitting import fit_split, split, split_sizes
 
@@ -94,3 +97,27 @@ def test_kmeans_is_a_fixed_point_with_sorted_labels(spark):
     for g, c in enumerate(fit.centers):
         members = [(r.lat, r.lon) for r in out if r.cluster == g]
         assert sum(m[0] for m in members) / len(members) == pytest.approx(c[0])
+
+
+@pytest.mark.parametrize("table", ["odd", "sf0.001", "sf0.01"])
+def test_elbow_is_within_one_percent_of_many_restarts(spark, table):
+    """Made to fail on fits from few starts, which end up to 60% above the best split."""
+    rng = np.random.default_rng(5)
+    base = sf(table)
+    rows = np.array(points(spark, base).select(*MIXED).dropna().collect(), float)
+    distinct, copies = np.unique(rows, axis=0, return_counts=True)
+    curve = [r.wcss for r in place_elbow(spark, base).orderBy("k").collect()]
+    assert curve == sorted(curve, reverse=True)
+    for k in range(2, 7):
+        best = np.inf
+        for _ in range(40):
+            centers = distinct[rng.choice(len(distinct), 1)]
+            while len(centers) < k:
+                odds = ((distinct[:, None] - centers) ** 2).sum(-1).min(1) * copies
+                centers = np.vstack([centers, distinct[rng.choice(len(distinct), p=odds / odds.sum())]])
+            for _ in range(60):
+                group = ((distinct[:, None] - centers) ** 2).sum(-1).argmin(1)
+                centers = np.array([np.average(distinct[group == g], axis=0, weights=copies[group == g])
+                                    if (group == g).any() else centers[g] for g in range(k)])
+            best = min(best, (((distinct[:, None] - centers) ** 2).sum(-1).min(1) * copies).sum())
+        assert curve[k - 1] <= 1.01 * best
