@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from tabprep.functions.expressions import null_count
 from tabprep.operators.quantiles import group_quantiles
-from tabprep.operators.relational import bounded_rows, maybe_broadcast
 from tabprep.operators.stats import min_max, quantiles, top_values, value_frequencies
 from tabprep.session import materialize
 

@@ -3,33 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_rows(frames: Sequence[DataFrame], limit: int = BROADCAST_ROW_LIMIT) -> list[bool]:
-    """For each frame, whether it holds at most ``limit`` rows.
-
-    One small job for all frames: each is cut at ``limit + 1`` rows before
-    counting, so the check never scans more than that per frame.
-    """
-    if not frames:
-        return []
-    parts = [f.limit(limit + 1).select(F.lit(i).alias("i")) for i, f in enumerate(frames)]
-    counts = {r["i"]: r["n"] for r in reduce(DataFrame.unionByName, parts)
-              .groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [counts.get(i, 0) <= limit for i in range(len(frames))]
-
-
-def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    """Hint a broadcast only for a frame whose size was checked."""
-    return F.broadcast(df) if small else df
-
 
 def group_max(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
     """Maximum of ``col`` per key (partial aggregation runs before the shuffle)."""
@@ -43,9 +20,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
     Rows with a null key or null ``order_col`` never qualify.  The maximum is a
     partial aggregate joined back on the keys: unlike a window, a key holding
     a large share of the rows is not sorted in one task, and adaptive
-    execution can split its join partition.  The result stays hash
-    partitioned on the keys, so a later join on them shuffles only the other
-    side.  ``max_filter`` (over the column ``max_alias``) filters keys by
+    execution can split its join partition.  ``max_filter`` (over the column ``max_alias``) filters keys by
     their maximum before the join.
     """
     alias = max_alias or f"max_{order_col}"
@@ -63,15 +38,13 @@ def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     return df.where(F.col(col).isin(list(values)))
 
 
-def attach_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]],
-                   broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def attach_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Left-join each (table, key) lookup; an unmatched or null code gets nulls.
 
-    Lookup keys must be unique, so the row count is unchanged.  Lookups proven
-    to hold at most ``broadcast_limit`` rows are broadcast; larger ones are
-    left to a shuffle join.
+    Lookup keys must be unique, so the row count is unchanged.  Spark
+    broadcasts those below ``spark.sql.autoBroadcastJoinThreshold`` bytes and
+    shuffles for the others.
     """
-    small = bounded_rows([t for t, _ in lookups], broadcast_limit)
-    for (table, key), is_small in zip(lookups, small):
-        df = df.join(maybe_broadcast(table, is_small), key, "left")
+    for table, key in lookups:
+        df = df.join(table, key, "left")
     return df

@@ -8,12 +8,14 @@ One plan over the nine source tables:
    included).  The cutoff is applied after the maximum, so a parcel last sold
    later vanishes.
 2. Residential parcels: the land-use code table filtered to the ten
-   residential uses, broadcast into the parcel scan (a map-side filter before
-   any shuffle).
-3. Parcels joined to their latest sales on ``parcelid``; the latest-sales side
-   is already partitioned on that key, so only the parcels are shuffled.
-   Adaptive execution splits a parcel with very many same-day sales.
-4. The six other code tables left-joined by broadcast after a size check.
+   residential uses, joined to the parcel scan (small, so Spark broadcasts it and the
+   filter comes before any shuffle).
+3. Parcels joined to their latest sales on ``parcelid``.  Adaptive execution
+   splits a parcel with very many same-day sales.
+4. The six other code tables left-joined; Spark broadcasts them by their size.
+
+A job that needs only some columns takes them from ``acquired_columns``, which
+reads just these and stores nothing.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators.relational import bounded_rows, latest_per_key, maybe_broadcast
+from tabprep.operators.relational import latest_per_key
 from tabprep.plans.constants import RESIDENTIAL_USES, SALE_CUTOFF, TRIMMED_DROPS
-from tabprep.sources.files import stored_table
-from tabprep.sources.tables import LOOKUPS, PROPERTIES, read_tables
+from tabprep.session import table_path
+from tabprep.sources.files import source_store, stored_table
+from tabprep.sources.tables import LOOKUPS, PROPERTIES, SOURCE_TABLES, read_tables
 
 SALE_COLUMNS = ["sale_id", "logerror", "transactiondate", "max_transactiondate"]
 DESCRIPTION_COLUMNS = [desc for _, desc in LOOKUPS.values()]
@@ -42,11 +45,11 @@ def latest_sales(predictions: DataFrame, cutoff=SALE_CUTOFF) -> DataFrame:
     return latest_per_key(sales, ["parcelid"], "transactiondate", "max_transactiondate", max_filter)
 
 
-def residential(properties: DataFrame, landuse: DataFrame, landuse_is_small: bool = True) -> DataFrame:
+def residential(properties: DataFrame, landuse: DataFrame) -> DataFrame:
     """Parcels whose land use is exactly one of the ten residential uses, with
     the land-use description attached."""
     uses = landuse.where(F.col("propertylandusedesc").isin(list(RESIDENTIAL_USES)))
-    return properties.join(maybe_broadcast(uses, landuse_is_small), "propertylandusetypeid", "inner")
+    return properties.join(uses, "propertylandusetypeid", "inner")
 
 
 def acquisition_plan(tables: dict[str, DataFrame], cutoff=SALE_CUTOFF) -> DataFrame:
@@ -54,25 +57,20 @@ def acquisition_plan(tables: dict[str, DataFrame], cutoff=SALE_CUTOFF) -> DataFr
     return attach_sales(tables, latest_sales(tables["parcel_predictions"], cutoff))
 
 
-def lookup_sizes(tables: dict[str, DataFrame]) -> dict[str, bool]:
-    """Which code tables are proven small enough to broadcast (one job)."""
-    names = list(LOOKUPS)
-    return dict(zip(names, bounded_rows([tables[n] for n in names])))
+def acquired_columns(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Named columns of the acquisition over folder ``base``, as a lazy plan."""
+    return acquisition_plan(read_tables(spark, base)).select(*columns)
 
 
-def attach_sales(tables: dict[str, DataFrame], sales: DataFrame,
-                 small: dict[str, bool] | None = None) -> DataFrame:
+def attach_sales(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
     """Residential parcels joined to ``sales`` (parcelid, sale_id, logerror,
-    transactiondate, max_transactiondate) with the seven descriptions.
-    ``small`` is the result of ``lookup_sizes`` when already known."""
-    small = small if small is not None else lookup_sizes(tables)
-    parcels = residential(tables["parcel_properties"], tables["propertylandusetype"],
-                          small["propertylandusetype"])
+    transactiondate, max_transactiondate) with the seven descriptions."""
+    parcels = residential(tables["parcel_properties"], tables["propertylandusetype"])
     df = parcels.join(sales, "parcelid", "inner")
     for name, (key, _) in LOOKUPS.items():
         if name == "propertylandusetype":
             continue
-        df = df.join(maybe_broadcast(tables[name], small[name]), key, "left")
+        df = df.join(tables[name], key, "left")
     return df.select(*ACQUIRED_COLUMNS)
 
 
@@ -90,6 +88,11 @@ def acquire_properties(spark: SparkSession, base: str, store: str, refresh: bool
     return stored_table(spark, store, build, refresh)
 
 
+def acquisition_store(spark: SparkSession, base: str, name: str) -> str:
+    """Folder for a table built from the nine tables in ``base``; it changes when they do."""
+    return source_store(spark, [table_path(base, t) for t in SOURCE_TABLES], name)
+
+
 def trimmed(acquired: DataFrame, keep_key: bool = False) -> DataFrame:
     """The acquisition as the fuller preparation receives it: the first of any
     repeated column name, without the identifier and redundant columns.  The

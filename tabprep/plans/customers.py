@@ -10,6 +10,8 @@ from tabprep.operators.cleaning import drop_incomplete
 from tabprep.operators.scaling import MinMaxModel, fit_minmax
 from tabprep.operators.splitting import SPLITS, fit_split, split_frames
 from tabprep.plans.constants import SHOPPER_SCALED, SPLIT_SEED, TEST_SHARE, VALIDATE_SHARE
+from tabprep.session import scratch_path
+from tabprep.sources.files import write_divided
 from tabprep.sources.tables import read_table
 
 KEY = "customer_id"
@@ -60,14 +62,15 @@ def customer_exploration_data(spark: SparkSession, base: str) -> DataFrame:
     return labelled(df).where(F.col("split") == "train").drop("split")
 
 
-def customer_modeling_data(spark: SparkSession, base: str) -> DataFrame:
-    out, _ = modeling_data(shoppers(spark, base))
-    return out.select(*ENCODED_COLUMNS, "split")
+def customer_modeling_data(spark: SparkSession, base: str, store: str | None = None, scale: bool = False) -> DataFrame:
+    """Encoded shoppers; each split is a table of its own in ``<store>/split=<name>``."""
+    out, _ = modeling_data(shoppers(spark, base), scale)
+    return write_divided(out, store or scratch_path(spark, "shopper-splits"), "split").select(*ENCODED_COLUMNS, "split")
 
 
-def customer_modeling_data_scaled(spark: SparkSession, base: str) -> DataFrame:
-    out, _ = modeling_data(shoppers(spark, base), scale=True)
-    return out.select(*ENCODED_COLUMNS, "split")
+def customer_modeling_data_scaled(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """As ``customer_modeling_data``, min-max scaled by the train split."""
+    return customer_modeling_data(spark, base, store, scale=True)
 
 
 def customer_scaler(spark: SparkSession, base: str) -> DataFrame:

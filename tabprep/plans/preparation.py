@@ -19,13 +19,14 @@ from tabprep.operators.scaling import fit_minmax
 from tabprep.operators.selection import f_scores, score_table, select_k_best
 from tabprep.operators.splitting import fit_split
 from tabprep.plans import features as feat
-from tabprep.plans.acquisition import acquire_properties, trimmed
+from tabprep.plans.acquisition import acquire_properties, acquired_columns, trimmed
 from tabprep.plans.constants import (
     BASIC_OUTLIER_COLUMNS, BASIC_RENAMES, BASIC_SCALED, FULL_OUTLIER_COLUMNS, FULL_RENAMES,
     FULL_SCALED,
     LOT_SIZE_CAP, SELECTION_FEATURES, SPLIT_SEED, TEST_SHARE, VALIDATE_SHARE,
 )
 from tabprep.session import materialize, scratch_path
+from tabprep.sources.files import write_divided
 from tabprep.sources.tables import read_table
 
 KEY = "sale_id"
@@ -126,8 +127,7 @@ def prepare_properties_full(spark: SparkSession, base: str) -> DataFrame:
 
 def _write_splits(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path)
+    return write_divided(df, path, "split")
 
 
 def wrangle_properties_basic(spark: SparkSession, base: str) -> DataFrame:
@@ -167,8 +167,8 @@ SELECTION_SOURCES = {"year_built": "yearbuilt", "area": "calculatedfinishedsquar
 
 
 def log_error_feature_scores(spark: SparkSession, base: str) -> DataFrame:
-    acq = acquire_properties(spark, base, scratch_path(spark, "acquired"))
     sources = [SELECTION_SOURCES[n] for n in SELECTION_FEATURES]
+    acq = materialize(acquired_columns(spark, base, "logerror", *sources), "acquired-columns")
     return score_table(spark, acq, sources, "logerror", names=SELECTION_FEATURES, k=3)
 
 
@@ -221,10 +221,10 @@ def scaled_full_splits(spark: SparkSession, base: str) -> DataFrame:
     train split only, stored per split and county (one scaler for all
     counties).  Rows with no county name are left out of the stored folders."""
     prepared = prepare_properties_full(spark, base)
-    cols = [c for c in FULL_SCALED if c in prepared.columns]
+    cols = list(FULL_SCALED)
+    if missing := [c for c in cols if c not in prepared.columns]:
+        raise ValueError(f"too sparse to be kept by the preparation: {', '.join(missing)}")
     model = fit_minmax(prepared.where(F.col("split") == "train"), cols)
     scaled = model.transform(prepared.select(KEY, "split", "county", *cols), cols)
     path = scratch_path(spark, "full-scaled-splits")
-    (scaled.where(F.col("county").isNotNull())
-     .write.mode("overwrite").partitionBy("split", "county").parquet(path))
-    return spark.read.parquet(path).select(KEY, "split", "county", *cols)
+    return write_divided(scaled.where(F.col("county").isNotNull()), path, "split", "county").select(KEY, "split", "county", *cols)

@@ -3,7 +3,8 @@ features, splits and scaling.
 
 Every job takes ``(spark, base)`` where ``base`` is the folder holding the
 source tables, and returns a DataFrame.  Jobs that store intermediate tables
-write them under the session's checkpoint folder, a fresh folder per run.
+write them under the session's checkpoint folder, a fresh folder per run
+unless a store is reused on purpose.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from tabprep.operators.scaling import MinMaxModel, fit_minmax
 from tabprep.operators.splitting import fit_split
 from tabprep.plans import features as feat
 from tabprep.plans.acquisition import (
-    ACQUIRED_COLUMNS, acquire_properties, acquire_trimmed, residential,
+    ACQUIRED_COLUMNS, acquire_properties, acquire_trimmed, acquired_columns, acquisition_store,
+    residential,
 )
 from tabprep.plans.constants import (
     BASIC_OUTLIER_SOURCE_COLUMNS, FULL_OUTLIER_COLUMNS, LOT_SIZE_CAP, SPLIT_SEED, TEST_SHARE,
     VALIDATE_SHARE,
 )
-from tabprep.session import scratch_path
+from tabprep.session import materialize, scratch_path
+from tabprep.sources.files import write_divided
 from tabprep.sources.tables import LOOKUPS, read_table
 
 
@@ -33,15 +36,22 @@ def acquired(spark: SparkSession, base: str, store: str | None = None) -> DataFr
     return acquire_properties(spark, base, store or scratch_path(spark, "acquired"))
 
 
+def stored_columns(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Named columns of the acquisition, stored for jobs that read them several times."""
+    return materialize(acquired_columns(spark, base, *columns), "acquired-columns")
+
+
 # --------------------------------------------------------------------------- acquisition views
 
-def acquire_properties_job(spark: SparkSession, base: str) -> DataFrame:
-    return acquired(spark, base)
+def acquire_properties_job(spark: SparkSession, base: str, refresh: bool = False) -> DataFrame:
+    """The acquired table; a rerun over unchanged source files returns the stored copy."""
+    return acquire_properties(spark, base, acquisition_store(spark, base, "acquired"), refresh)
 
 
-def acquire_properties_trimmed_job(spark: SparkSession, base: str) -> DataFrame:
-    return acquire_trimmed(spark, base, scratch_path(spark, "trimmed"),
-                           scratch_path(spark, "acquired"))
+def acquire_properties_trimmed_job(spark: SparkSession, base: str, refresh: bool = False) -> DataFrame:
+    """The trimmed acquisition, stored and reused like the whole one."""
+    return acquire_trimmed(spark, base, acquisition_store(spark, base, "trimmed"),
+                           acquisition_store(spark, base, "acquired"), refresh)
 
 
 def latest_sale_per_parcel(spark: SparkSession, base: str) -> DataFrame:
@@ -75,13 +85,13 @@ def with_county(df: DataFrame) -> DataFrame:
 
 
 def county_value_counts(spark: SparkSession, base: str) -> DataFrame:
-    return value_counts(with_county(acquired(spark, base)), ["county"])
+    return value_counts(with_county(acquired_columns(spark, base, "fips")), ["county"])
 
 
 def mean_log_error_by_county(spark: SparkSession, base: str) -> DataFrame:
     """Mean log error per county after the lot-size cap and the sequential
     outlier fences on the six basic columns."""
-    df = with_county(acquired(spark, base)).where(F.col("lotsizesquarefeet") < LOT_SIZE_CAP)
+    df = with_county(stored_columns(spark, base, "fips", "logerror", *BASIC_OUTLIER_SOURCE_COLUMNS)).where(F.col("lotsizesquarefeet") < LOT_SIZE_CAP)
     kept = discard_outliers(df, BASIC_OUTLIER_SOURCE_COLUMNS)
     return (kept.where(F.col("county").isNotNull())
             .groupBy("county")
@@ -89,36 +99,39 @@ def mean_log_error_by_county(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_error_box_by_bedrooms(spark: SparkSession, base: str) -> DataFrame:
-    return box_stats(acquired(spark, base), "logerror", "bedroomcnt")
+    return box_stats(stored_columns(spark, base, "logerror", "bedroomcnt"), "logerror", "bedroomcnt")
 
 
 def log_error_box_by_bathrooms(spark: SparkSession, base: str) -> DataFrame:
-    return box_stats(acquired(spark, base), "logerror", "bathroomcnt")
+    return box_stats(stored_columns(spark, base, "logerror", "bathroomcnt"), "logerror", "bathroomcnt")
 
 
 def log_error_box_by_county(spark: SparkSession, base: str) -> DataFrame:
-    return box_stats(with_county(acquired(spark, base)), "logerror", "county")
+    return box_stats(with_county(stored_columns(spark, base, "logerror", "fips")), "logerror", "county")
 
 
 def location_error_grid(spark: SparkSession, base: str) -> DataFrame:
-    df = acquired(spark, base).where(F.col("logerror").isNotNull())
+    df = stored_columns(spark, base, "logerror", "fips", "longitude", "latitude").where(F.col("logerror").isNotNull())
     return scatter_grid(df, F.col("longitude") / F.lit(1e6), F.col("latitude") / F.lit(1e6),
                         50, hue=feat.county("fips"), hue_name="county",
                         size=F.abs(F.col("logerror")), size_name="mean_abs_error")
 
 
 def tax_value_error_grid(spark: SparkSession, base: str) -> DataFrame:
-    return scatter_grid(acquired(spark, base), F.col("structuretaxvaluedollarcnt"),
+    return scatter_grid(stored_columns(spark, base, "logerror", "fips", "structuretaxvaluedollarcnt"),
+                        F.col("structuretaxvaluedollarcnt"),
                         F.col("logerror"), 50, hue=feat.county("fips"), hue_name="county")
 
 
 def area_error_grid(spark: SparkSession, base: str) -> DataFrame:
-    return scatter_grid(acquired(spark, base), F.col("calculatedfinishedsquarefeet"),
+    return scatter_grid(stored_columns(spark, base, "logerror", "fips", "calculatedfinishedsquarefeet"),
+                        F.col("calculatedfinishedsquarefeet"),
                         F.col("logerror"), 50, hue=feat.county("fips"), hue_name="county")
 
 
 def year_built_error_grid(spark: SparkSession, base: str) -> DataFrame:
-    return scatter_grid(acquired(spark, base), F.col("yearbuilt"), F.col("logerror"), 50,
+    return scatter_grid(stored_columns(spark, base, "logerror", "yearbuilt"),
+                        F.col("yearbuilt"), F.col("logerror"), 50,
                         hue=feat.year_built_binned("yearbuilt"), hue_name="year_built_binned")
 
 
@@ -136,7 +149,7 @@ def approx_discard_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def discard_sale_outliers_full(spark: SparkSession, base: str) -> DataFrame:
-    df = acquired(spark, base).select("sale_id", *FULL_OUTLIER_COLUMNS)
+    df = stored_columns(spark, base, "sale_id", *FULL_OUTLIER_COLUMNS)
     return discard_outliers(df, FULL_OUTLIER_COLUMNS).select("sale_id")
 
 
@@ -233,26 +246,29 @@ def scaled_splits(spark: SparkSession, base: str) -> tuple[DataFrame, MinMaxMode
 
 
 def scale_property_splits(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    scaled, _ = scaled_splits(spark, base)
+    """The scaled splits, a folder each; the fitted min and max per column are
+    stored beside them in ``<store>-scaler``."""
+    scaled, model = scaled_splits(spark, base)
     path = store or scratch_path(spark, "scaled-splits")
-    scaled.drop("fips").write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path).select("sale_id", "split", *SCALED_COLUMNS)
+    model.to_frame(spark).write.mode("overwrite").parquet(f"{path}-scaler")
+    return write_divided(scaled.drop("fips"), path, "split").select("sale_id", "split", *SCALED_COLUMNS)
 
 
 def county_split_tables(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     labelled = with_county(split_acquired(spark, base)).where(F.col("county").isNotNull())
     path = store or scratch_path(spark, "county-splits")
-    labelled.write.mode("overwrite").partitionBy("split", "county").parquet(path)
-    return spark.read.parquet(path).select("sale_id", "split", "county")
+    return write_divided(labelled, path, "split", "county").select("sale_id", "split", "county")
 
 
 def county_scaled_split_tables(spark: SparkSession, base: str,
                                store: str | None = None) -> DataFrame:
-    scaled, _ = scaled_splits(spark, base)
+    """The scaled splits, a folder per split and county; the fitted min and max
+    per column are stored beside them in ``<store>-scaler``."""
+    scaled, model = scaled_splits(spark, base)
     scaled = with_county(scaled).where(F.col("county").isNotNull()).drop("fips")
     path = store or scratch_path(spark, "county-scaled-splits")
-    scaled.write.mode("overwrite").partitionBy("split", "county").parquet(path)
-    return spark.read.parquet(path).select("sale_id", "split", "county", *SCALED_COLUMNS)
+    model.to_frame(spark).write.mode("overwrite").parquet(f"{path}-scaler")
+    return write_divided(scaled, path, "split", "county").select("sale_id", "split", "county", *SCALED_COLUMNS)
 
 
 def fill_property_modes(spark: SparkSession, base: str) -> DataFrame:
@@ -274,7 +290,7 @@ def zip_log_error_tests(spark: SparkSession, base: str) -> DataFrame:
     statistics follow from the exact parallel-variance identity.  Zips (or
     rests) with fewer than two sales get a null statistic.
     """
-    rows = (acquired(spark, base).select(F.col("regionidzip").alias("zip_code"), "logerror")
+    rows = (stored_columns(spark, base, "regionidzip", "logerror").withColumnRenamed("regionidzip", "zip_code")
             .where(F.col("zip_code").isNotNull() & F.col("logerror").isNotNull()))
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("m"),
                      (F.var_pop("logerror") * F.count(F.lit(1))).alias("m2")).first()

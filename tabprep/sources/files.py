@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from tabprep.session import CHECKPOINT_CONF, checkpoint_root
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store).
@@ -63,16 +65,51 @@ def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return reader.load(path)
 
 
+def source_store(spark: SparkSession, sources: Sequence[str], name: str) -> str:
+    """Folder for a table built from the files or folders ``sources``.
+
+    Its name holds a hash of the files' paths, sizes and times, so changed
+    sources get a new folder.  It lies in the folder set as
+    ``spark.checkpoint.dir`` and outlives the session.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(sources))
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    mark = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("h")).first()
+    private = checkpoint_root(spark)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or private
+    return f"{root.rstrip('/')}/{name}-{mark.n}-{(mark.h or 0) % 2**64:016x}"
+
+
+def write_divided(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Write a folder of parquet files per value of ``keys`` and return them read back."""
+    df.write.mode("overwrite").partitionBy(*keys).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Null marker in CSV files: distinct from the empty string, which is written quoted.
 CSV_NULL = "\\N"
+# Strings that look like the marker, with any number of backslashes, are written with one more.
+LIKE_NULL = r"^\\+N$"
+
+
+def _strings(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any string of ``df`` holds a line break (ends at the first one found)."""
+    tests = [F.col(f"`{c}`").rlike(r"[\r\n]") for c in _strings(df)]
+    return bool(tests) and not df.where(F.coalesce(F.array_contains(F.array(*tests), True), F.lit(False))).isEmpty()
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with one header line and no row index, replacing any
     earlier copy.  Nulls are written as ``\\N`` and empty strings as ``""``;
-    strings keep their spaces, and commas and quotes are quoted."""
+    strings keep their spaces, and commas and quotes are quoted.  A string
+    ``\\N`` gets another backslash, which ``read_csv`` takes off."""
     check_unique_names(df)
-    (df.write.mode("overwrite")
+    marked = {c: F.when(F.col(f"`{c}`").rlike(LIKE_NULL), F.concat(F.lit("\\"), F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")) for c in _strings(df)}
+    (df.withColumns(marked).write.mode("overwrite")
      .option("header", True)
      .option("nullValue", CSV_NULL)
      .option("emptyValue", '""')
@@ -85,7 +122,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_tokens: Sequence[str] | None = None) -> DataFrame:
+             null_tokens: Sequence[str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read a CSV folder written by ``write_csv``, or any headed CSV.
 
     With a schema the types are declared.  Without one, types are inferred.
@@ -93,19 +130,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     as missing values.  Columns are then read as text, the tokens become
     null, and each column is cast to its declared type, or to a number when
     every remaining value is numeric (one checking job for all columns).
+
+    ``multi_line=False`` lets Spark split large files among tasks; strings
+    must then hold no line breaks.
     """
     reader = (spark.read.option("header", True)
               .option("escape", '"')
-              .option("multiLine", True)
+              .option("multiLine", multi_line)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("mode", "FAILFAST")
               .option("dateFormat", "yyyy-MM-dd"))
     if null_tokens is None:
         reader = reader.option("nullValue", CSV_NULL).option("emptyValue", "")
-        if schema is not None:
-            return reader.schema(schema).csv(path)
-        return reader.option("inferSchema", True).csv(path)
+        read = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
+        return read.withColumns({c: F.when(F.col(f"`{c}`").rlike(LIKE_NULL), F.substr(f"`{c}`", F.lit(2))).otherwise(F.col(f"`{c}`"))
+                                 for c in _strings(read)})
     tokens = list(null_tokens)
     text = reader.option("inferSchema", False).csv(path)
     cleaned = text.select(*[F.when(F.col(c).isin(tokens) | F.col(c).isNull(), F.lit(None))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.operators.relational import latest_per_key
-from tabprep.plans.acquisition import ACQUIRED_COLUMNS, attach_sales, lookup_sizes
+from tabprep.plans.acquisition import ACQUIRED_COLUMNS, attach_sales
 from tabprep.plans.constants import SALE_CUTOFF
 from tabprep.plans.features import county
 from tabprep.sources.tables import PREDICTIONS
@@ -104,9 +104,7 @@ def acquired_merge(spark: SparkSession, run: StreamRun, tables: dict[str, DataFr
     ``tables`` holds the static parcel roll and the seven code tables.
     """
     state = VersionedTable(spark, f"{run.target}/latest_sales", PREDICTIONS)
-    small = lookup_sizes(tables)
-    probe = attach_sales(tables, _acquired_sales(spark.createDataFrame([], PREDICTIONS), cutoff),
-                         small)
+    probe = attach_sales(tables, _acquired_sales(spark.createDataFrame([], PREDICTIONS), cutoff))
     acquired_schema = probe.select(*ACQUIRED_COLUMNS).schema
     target = VersionedTable(spark, f"{run.target}/acquired", acquired_schema)
 
@@ -117,7 +115,7 @@ def acquired_merge(spark: SparkSession, run: StreamRun, tables: dict[str, DataFr
         touched = (batch.where(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull())
                    .select("parcelid").distinct())
         fresh = attach_sales(tables, _acquired_sales(latest.join(touched, "parcelid", "left_semi"),
-                                                     cutoff), small)
+                                                     cutoff))
         kept = target.before(batch_id).join(touched, "parcelid", "left_anti")
         target.write(kept.unionByName(fresh.select(*ACQUIRED_COLUMNS)), batch_id)
 
