@@ -1,6 +1,6 @@
 """Removal of repeated lines, exact and fuzzy, across all documents.
 
-Lines are compared by MinHash over character shingles: bands of hashes find
+Lines are compared by MinHash over the shingles at every byte: bands of hashes find
 candidates, their exact Jaccard similarity decides, and one line of each
 connected group stays.  Everything runs as Spark SQL expressions.
 """
@@ -14,12 +14,13 @@ from tabprep.llm.components import connected_components
 from tabprep.session import materialize, table_path
 
 #: Bands of hashes and hashes in a band.  Lines of similarity s meet in a band with probability
-#: 1 - (1 - s**3)**6: 0.98 at 0.8 and over 0.999 at 0.9.
-BANDS, BAND_HASHES = 6, 3
-#: Sampled bits of the hashes of which candidates share enough: random lines rarely do, similar ones nearly always.
-MOST_DIFFERENT_BITS = 5
-#: Characters in a shingle of the exact comparison, and at most in a sampled one of the signatures.
-SHINGLE, SAMPLED_SHINGLE = 5, 9
+#: 1 - (1 - s**3)**8: 0.997 at 0.8 and over 0.999 at 0.9.
+BANDS, BAND_HASHES = 8, 3
+#: One bit of each hash is kept, and candidates differ in this many at most: 0.999 of the pairs of similarity 0.8
+#: that meet in a band do, and one in ten of unlike lines.
+MOST_DIFFERENT_BITS = 7
+#: Bytes in a shingle.
+SHINGLE = 5
 #: Rows broadcast at most; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -36,24 +37,35 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("line_hash", F.xxhash64("line")))
 
 
+def _starts(data: Column) -> Column:
+    """Positions of all shingles in binary data; data shorter than a shingle is one."""
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(data) - (SHINGLE - 1)))
+
+
+def _shingle(data: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(data, start, F.lit(SHINGLE)))
+
+
+def _shingles(line: Column) -> Column:
+    """Distinct hashes of a line's shingles."""
+    data = line.cast("binary")
+    return F.array_distinct(F.transform(_starts(data), lambda k: _shingle(data, k)))
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Band keys and sampled bits of every distinct line, from the shingles that begin at its words."""
-    starts = F.regexp_extract_all("line", F.lit(rf"(?<!\S)(?=(\S.{{0,{SAMPLED_SHINGLE - 1}}}))"), F.lit(1))
+    """Band keys and one bit of each hash for every distinct line, from all its shingles."""
     count = BANDS * BAND_HASHES
-    least = (lines.select("line_hash", F.explode_outer(starts).alias("shingle")).select("line_hash", F.xxhash64("shingle").alias("h"))
+    data = F.col("data")
+    # Rows, not arrays, as only these run as generated code.
+    least = (lines.select("line_hash", F.col("line").cast("binary").alias("data"))
+             .select("line_hash", "data", F.explode_outer(_starts(data)).alias("start"))
+             .select("line_hash", _shingle(data, F.col("start")).alias("h"))
              .groupBy("line_hash").agg(*[F.min(F.hash("h", F.lit(k))).alias(f"m{k}") for k in range(count)]))
     keys = [F.xxhash64(F.lit(b), *[f"m{b * BAND_HASHES + k}" for k in range(BAND_HASHES)]) for b in range(BANDS)]
     bits = sum((F.shiftleft(F.col(f"m{k}").bitwiseAND(1), k) for k in range(1, count)), F.col("m0").bitwiseAND(1))
     return least.select("line_hash", bits.alias("bits"), F.array(*keys).alias("keys"))
 
 
-def _shingles(line: Column) -> Column:
-    """Distinct hashes of a line's shingles of SHINGLE bytes; a shorter line is one shingle."""
-    data = line.cast("binary")
-    last = F.greatest(F.lit(1), F.octet_length(line) - (SHINGLE - 1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda k: F.xxhash64(F.substring(data, k, F.lit(SHINGLE)))))
-
-
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Links (a, b) between hashes of distinct lines of Jaccard similarity ``percent`` or more.
 

@@ -198,6 +198,15 @@ def test_lines_are_kept_once(spark):
     assert found == {1: ("first\n" + line, 0), 2: ("own text of two\n", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_similar_lines_without_spaces_and_short_ones_are_found(spark):
+    """Made-up lines that differ from their partner only in the first character."""
+    rng = random.Random(5)
+    lines = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(31)) for _ in range(30)] + [_words(500 + k, 8) for k in range(30)]
+    rows = [(k, line) for k, line in enumerate(lines)] + [(100 + k, "Z" + line[1:]) for k, line in enumerate(lines)]
+    found = {r.doc_id: r.lines_removed for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: int(k >= 100) for k, _ in rows}
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(k, rng.normal(size=6).round(1).tolist(), 1) for k in range(120)] + [(200, None, 1), (201, [None] * 6, 1), (202, [float("nan")] * 6, 1)]
