@@ -16,11 +16,15 @@ from tabprep.session import materialize, table_path
 #: Bands of hashes and hashes in a band.  Lines of similarity s meet in a band with probability
 #: 1 - (1 - s**3)**8: 0.997 at 0.8 and over 0.999 at 0.9.
 BANDS, BAND_HASHES = 8, 3
-#: One bit of each hash is kept, and candidates differ in this many at most: 0.999 of the pairs of similarity 0.8
-#: that meet in a band do, and one in ten of unlike lines.
-MOST_DIFFERENT_BITS = 7
+#: Four bits of each hash are kept, and candidates differ in those of this many hashes at most: over 0.999 of the pairs of
+#: similarity 0.8 that meet in a band do, and one in fourteen at 0.3.
+MOST_DIFFERENT = 10
 #: Bytes in a shingle.
 SHINGLE = 5
+#: Weight of a block of lines on average when they are compared block against block: each line's bytes and LINE_WEIGHT.
+BLOCK_WEIGHT, LINE_WEIGHT = 200_000, 400
+#: Lines of a band key that are gathered in one row at most.
+FEW_LINES = 500
 #: Rows broadcast at most; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -53,7 +57,7 @@ def _shingles(line: Column) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Band keys and one bit of each hash for every distinct line, from all its shingles."""
+    """Band keys and a few bits of each hash for every distinct line, from all its shingles."""
     count = BANDS * BAND_HASHES
     data = F.col("data")
     # Rows, not arrays, as only these run as generated code.
@@ -62,35 +66,121 @@ def _signatures(lines: DataFrame) -> DataFrame:
              .select("line_hash", _shingle(data, F.col("start")).alias("h"))
              .groupBy("line_hash").agg(*[F.min(F.hash("h", F.lit(k))).alias(f"m{k}") for k in range(count)]))
     keys = [F.xxhash64(F.lit(b), *[f"m{b * BAND_HASHES + k}" for k in range(BAND_HASHES)]) for b in range(BANDS)]
-    bits = sum((F.shiftleft(F.col(f"m{k}").bitwiseAND(1), k) for k in range(1, count)), F.col("m0").bitwiseAND(1))
-    return least.select("line_hash", bits.alias("bits"), F.array(*keys).alias("keys"))
+
+    def planes(first: int) -> Column:
+        """Bit ``first`` of every hash, and above them the next bit of every hash."""
+        return sum((F.shiftleft(F.shiftright(F.col(f"m{k}"), first + j).bitwiseAND(1).cast("long"), j * count + k)
+                    for k in range(count) for j in range(2)), F.lit(0).cast("long"))
+
+    return least.select("line_hash", F.struct(planes(0).alias("low"), planes(2).alias("high")).alias("bits"), F.array(*keys).alias("keys"))
+
+
+def _alike(p: Column, q: Column, percent: int) -> Column:
+    """Whether two sets of shingles have a Jaccard similarity of ``percent`` or more."""
+    n, m = F.size(p), F.size(q)
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & ((100 + percent) * F.size(F.array_intersect(p, q)) >= percent * (n + m)))
+
+
+def _few_differ(p: Column, q: Column) -> Column:
+    """Whether two signatures' bits differ for few hashes."""
+    count = BANDS * BAND_HASHES
+    low, high = (p[part].bitwiseXOR(q[part]) for part in ("low", "high"))
+    either = low.bitwiseOR(high)
+    return F.bit_count(either.bitwiseOR(F.shiftright(either, count)).bitwiseAND((1 << count) - 1)) <= MOST_DIFFERENT
+
+
+def _links_of_blocks(x: Column, y: Column, percent: int) -> Column:
+    """Links between similar lines of blocks x and y that lie in different groups, as few as join these groups.
+
+    Every line of x meets every line of y.  ``names`` holds the present group of each line, so
+    lines that a former link has joined aren't compared again, and a link costs no other pair.
+    """
+    def members(block: Column, before: Column) -> Column:
+        return F.transform(block, lambda m, k: F.struct(
+            m["line_hash"].alias("id"), m["bits"].alias("bits"), (k + before).alias("at"), _shingles(m["line"]).alias("shingles")))
+
+    def compare(state: Column, p: Column, q: Column) -> Column:
+        old, new = F.get(state["names"], q["at"]), F.get(state["names"], p["at"])
+        joined = F.struct(F.transform(state["names"], lambda name: F.when(name == old, new).otherwise(name)).alias("names"),
+                          F.concat(state["links"], F.array(F.struct(p["id"].alias("a"), q["id"].alias("b")))).alias("links"))
+        return F.when((old != new) & _few_differ(p["bits"], q["bits"]) & _alike(p["shingles"], q["shingles"], percent),
+                      joined).otherwise(state)
+
+    def links(both: Column) -> Column:
+        start = F.struct(both["names"].alias("names"), F.array().cast("array<struct<a:bigint,b:bigint>>").alias("links"))
+        return F.aggregate(both["x"], start, lambda state, p: F.aggregate(both["y"], state, lambda now, q: compare(now, p, q)))["links"]
+
+    # A lambda binds the shingles once, so they aren't computed anew for every line.
+    both = F.struct(members(x, F.lit(0)).alias("x"), members(y, F.size(x)).alias("y"),
+                    F.transform(F.concat(x, y), lambda m: m["grp"]).alias("names"))
+    return F.flatten(F.transform(F.array(both), links))
+
+
+def _crowded(met: DataFrame, bits: DataFrame) -> DataFrame:
+    """Lines (key, line_hash, bits) that may be similar to others of their key besides those of smallest and largest hash.
+
+    In keys of few lines, those whose bits are unlike all others' are left out before any text is read.
+    """
+    inner = met.where("n > 3 and line_hash <> low and line_hash <> high").select("key", "line_hash", "n").join(bits, "line_hash")
+    few = inner.where(F.col("n") <= FEW_LINES).groupBy("key").agg(F.collect_list(F.struct("line_hash", "bits")).alias("all"))
+    partner = F.transform(F.array("all"), lambda all_: F.filter(all_, lambda p: F.exists(
+        all_, lambda q: (p["line_hash"] != q["line_hash"]) & _few_differ(p["bits"], q["bits"]))))
+    return (few.select("key", F.explode(F.flatten(partner)).alias("line")).select("key", "line.line_hash", "line.bits")
+            .union(inner.where(F.col("n") > FEW_LINES).select("key", "line_hash", "bits")))
+
+
+def _remaining_links(crowded: DataFrame, texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups among lines that share a band key.
+
+    The lines of a key are dealt to blocks of bounded size, and each two blocks
+    meet once.  Rows grow with the number of blocks and not of pairs of lines.
+    """
+    marked = crowded.join(groups, F.col("line_hash") == F.col("node"), "left").select(
+        "key", "line_hash", "bits", F.coalesce("component", "line_hash").alias("grp"))
+    mixed = marked.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high").select("key")
+    members = materialize(marked.join(mixed, "key").join(texts, "line_hash"), "members")
+    parts = materialize(members.groupBy("key").agg(
+        F.ceil(F.sum(F.octet_length("line") + LINE_WEIGHT) / BLOCK_WEIGHT).alias("parts")), "parts")
+    blocks = materialize(
+        members.join(parts, "key").groupBy("key", F.pmod(F.xxhash64("line_hash"), F.col("parts")).alias("part"))
+        .agg(F.collect_list(F.struct("line_hash", "bits", "grp", "line")).alias("x")), "blocks")
+    meetings = (parts.select("key", "parts", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+                .select("key", "part", F.explode(F.sequence("part", F.col("parts") - 1)).alias("part2")))
+    return (meetings.join(blocks, ["key", "part"]).join(blocks.toDF("key", "part2", "y"), ["key", "part2"])
+            .select(F.explode(_links_of_blocks(F.col("x"), F.col("y"), percent)).alias("link")).select("link.a", "link.b"))
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
-    """Links (a, b) between hashes of distinct lines of Jaccard similarity ``percent`` or more.
+    """Groups (node, component) of distinct lines, by hash, that links of Jaccard similarity ``percent`` or more join.
 
-    ``lines`` has columns line and line_hash.  In each band the lines are
-    compared with the two of smallest and largest hash, so a group of n similar
-    lines costs 2n comparisons and not n * n.
+    ``lines`` has columns line and line_hash.  Lines that share a band key are
+    first compared with the two of smallest and largest hash, which completes most groups at
+    2n comparisons for n lines.  Where a key still spans several groups, all its lines are compared.
     """
     signatures = materialize(_signatures(lines), "signatures")
     bands = signatures.select("line_hash", F.explode("keys").alias("key"))
-    ends = (bands.groupBy("key").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).where("low <> high"))
-    pairs = (bands.join(ends, "key").select("line_hash", F.explode(F.array("low", "high")).alias("other"))
+    ends = (bands.groupBy("key").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.count(F.lit(1)).alias("n"))
+            .where("low <> high"))
+    met = materialize(bands.join(ends, "key"), "met")
+    bits = signatures.select("line_hash", "bits")
+    pairs = (met.select("line_hash", F.explode(F.array("low", "high")).alias("other"))
              .where("line_hash <> other").select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
              .distinct())
-    bits = signatures.select("line_hash", "bits")
     likely = materialize(
         pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-        .where(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MOST_DIFFERENT_BITS).select("a", "b"), "pairs")
-    wanted = materialize(likely.select("a").union(likely.select("b")).distinct().toDF("line_hash"), "wanted")
+        .where(_few_differ(F.col("bits_a"), F.col("bits_b"))).select("a", "b"), "pairs")
+    crowded = materialize(_crowded(met, bits), "crowded")
+    wanted = materialize(likely.select("a").union(likely.select("b")).union(crowded.select("line_hash")).distinct().toDF("line_hash"), "wanted")
     texts = materialize(lines.join(_side(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line")), "lines")
     compared = (likely.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
                 .where(F.octet_length("x") * 100 >= F.octet_length("y") * (percent - 30))
                 .where(F.octet_length("y") * 100 >= F.octet_length("x") * (percent - 30)))
-    return (compared.select("a", "b", F.array(F.struct(_shingles(F.col("x")).alias("p"), _shingles(F.col("y")).alias("q"))).alias("both"))
-            .where(F.exists("both", lambda s: 100 * F.size(F.array_intersect(s["p"], s["q"])) >= percent * F.size(F.array_union(s["p"], s["q"]))))
-            .select("a", "b"))
+    links = (compared.select("a", "b", F.array(F.struct(_shingles(F.col("x")).alias("p"), _shingles(F.col("y")).alias("q"))).alias("both"))
+             .where(F.exists("both", lambda s: _alike(s["p"], s["q"], percent))).select("a", "b"))
+    groups = connected_components(links)
+    more = materialize(_remaining_links(crowded, texts, groups, percent), "links")
+    return groups if more.isEmpty() else connected_components(groups.union(more))
 
 
 def dedupe_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -104,7 +194,7 @@ def dedupe_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", tex
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = _lines(source)
     places = materialize(lines.select("doc_id", "number", "line_hash"), "places")
-    groups = connected_components(materialize(similar_lines(lines.select("line", "line_hash"), percent), "links"))
+    groups = similar_lines(lines.select("line", "line_hash"), percent)
     first = places.groupBy("line_hash").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("times"))
     grouped = first.join(groups, F.col("line_hash") == F.col("node"), "left").withColumn("grp", F.coalesce("component", "line_hash"))
     kept = grouped.groupBy("grp").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")

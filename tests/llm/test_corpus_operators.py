@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabprep.llm.components import connected_components
 from tabprep.llm.fingerprints import build_lexicon, codes, edited_text, likeness, with_next
 from tabprep.llm.language import learn_languages, predict_language
-from tabprep.llm.line_dedup import dedupe_lines
+from tabprep.llm.line_dedup import dedupe_lines, similar_lines
 from tabprep.llm.mixing import capped_shares, mix_sources, repeat_documents
 from tabprep.llm.ngram_join import near_copies
 from tabprep.llm.packing import balanced, pack_documents
@@ -191,6 +191,14 @@ def test_mix_meets_targets(docs):
     assert repeat_documents(docs, mix_sources(docs)).count() == sum(r.copies for r in mix)
 
 
+def similar_groups(spark, rows: list[tuple[int, str]]) -> dict[int, int]:
+    """The group of each line by its number."""
+    lines = spark.createDataFrame(rows, "k long, line string").withColumn("line_hash", F.xxhash64("line"))
+    groups = similar_lines(lines.select("line", "line_hash"))
+    joined = lines.join(groups, F.col("line_hash") == F.col("node"), "left")
+    return {r.k: r.grp for r in joined.select("k", F.coalesce("component", "line_hash").alias("grp")).collect()}
+
+
 def test_lines_are_kept_once(spark):
     line = _words(11, 30)
     rows = [(2, line + "\nown text of two\n\n" + line, "k"), (1, "first\n" + line, "k"), (3, line[:-1] + "z", "k"), (4, None, "k"), (5, "", "k")]
@@ -207,6 +215,18 @@ def test_similar_lines_without_spaces_and_short_ones_are_found(spark):
     assert found == {k: int(k >= 100) for k, _ in rows}
 
 
+def test_similar_pairs_in_a_large_family_of_lines_are_found(spark):
+    """Made-up lines of one template: pairs differ in one letter, and the pairs among each other in several words."""
+    rng, template, rows = random.Random(8), _words(21, 24).split(), []
+    for k in range(1000):
+        words = list(template)
+        for at in rng.sample(range(23), 4):
+            words[at] = f"{rng.randrange(10**6):06}"
+        rows += [(2 * k, " ".join(words) + " a"), (2 * k + 1, " ".join(words) + " b")]
+    found = similar_groups(spark, rows)
+    assert all(found[a] == found[b] for (a, _), (b, _) in zip(rows[::2], rows[1::2])) and len(set(found.values())) > 900
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(k, rng.normal(size=6).round(1).tolist(), 1) for k in range(120)] + [(200, None, 1), (201, [None] * 6, 1), (202, [float("nan")] * 6, 1)]
