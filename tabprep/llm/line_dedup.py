@@ -173,9 +173,7 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     crowded = materialize(_crowded(met, bits), "crowded")
     wanted = materialize(likely.select("a").union(likely.select("b")).union(crowded.select("line_hash")).distinct().toDF("line_hash"), "wanted")
     texts = materialize(lines.join(_side(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line")), "lines")
-    compared = (likely.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-                .where(F.octet_length("x") * 100 >= F.octet_length("y") * (percent - 30))
-                .where(F.octet_length("y") * 100 >= F.octet_length("x") * (percent - 30)))
+    compared = likely.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     links = (compared.select("a", "b", F.array(F.struct(_shingles(F.col("x")).alias("p"), _shingles(F.col("y")).alias("q"))).alias("both"))
              .where(F.exists("both", lambda s: _alike(s["p"], s["q"], percent))).select("a", "b"))
     groups = connected_components(links)

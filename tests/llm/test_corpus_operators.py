@@ -227,6 +227,11 @@ def test_similar_pairs_in_a_large_family_of_lines_are_found(spark):
     assert all(found[a] == found[b] for (a, _), (b, _) in zip(rows[::2], rows[1::2])) and len(set(found.values())) > 900
 
 
+def test_lines_of_equal_shingles_and_other_lengths_are_similar(spark):
+    found = similar_groups(spark, [(1, "-" * 10), (2, "-" * 26), (3, "=" * 10)])
+    assert found[1] == found[2] != found[3]
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(k, rng.normal(size=6).round(1).tolist(), 1) for k in range(120)] + [(200, None, 1), (201, [None] * 6, 1), (202, [float("nan")] * 6, 1)]
