@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Folders of the tables stored so far by the innermost running operator that releases its tables.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,13 +55,45 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     recomputing upstream joins, keeps later plans short, and lets a lost
     executor's work be re-read from reliable storage instead of recomputed.
     Being columnar, later passes read only the columns they use.
+
+    The table stays until the session's owner clears the folder, unless an
+    operator marked with ``releases_tables`` runs.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    made = _stored.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def releases_tables(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an operator whose stored tables are deleted once its result is stored.
+
+    Only tables that this very call has stored with ``materialize`` go, by
+    their recorded names, also if the call fails.  The result is a stored table too.  If the call
+    belongs to another marked operator, its result goes with that one's tables; else it stays.
+    """
+    @functools.wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        outer, made = _stored.get(), []
+        token = _stored.set(made)
+        spark, result = SparkSession.active(), None
+        try:
+            stored = materialize(operator(*args, **options), operator.__name__.strip("_"))
+            result = made.pop()
+        finally:
+            _stored.reset(token)
+            for path in made:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            if outer is not None and result:
+                outer.append(result)
+        return stored
+    return run
+
+
 def table_path(base: str, name: str) -> str:
     """Path of the parquet table ``name`` in the folder ``base``."""
     return os.path.join(base, f"{name}.parquet")
