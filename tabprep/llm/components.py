@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.session import materialize
+from tabprep.session import materialize, releases_tables
 
 
 def _hook(links: DataFrame, larger: bool) -> DataFrame:
@@ -38,6 +38,7 @@ def _is_settled(links: DataFrame) -> bool:
     return open_nodes.isEmpty()
 
 
+@releases_tables
 def connected_components(links: DataFrame) -> DataFrame:
     """Return (node, component) for every node of ``links``, whose two columns hold longs.
 

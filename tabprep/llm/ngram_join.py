@@ -16,53 +16,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
-from tabprep.llm.words import mix, shingle_sets
-from tabprep.session import materialize, table_path
+from tabprep.llm.set_links import least_common, links_between_groups, set_key, sets_of_shingles
+from tabprep.llm.words import shingle_sets
+from tabprep.session import materialize, releases_tables, table_path
 
 #: A set's share of shingles, beyond the shortest prefix, that the first screen reads.
 SPARE = 0.07
 #: Ids broadcast at most to pick documents (16 MB); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-#: Shingles that a block of sets holds on average when pairs are verified block against block.
-BLOCK_SHINGLES = 50_000
-
-
-def _needed(n, percent: int):
-    """The smallest intersection that a set of n shingles can have with a similar one."""
-    return -(-n * percent // 100)
 
 
 def _heads(width: int, percent: int):
     """Per document: its set's size, a 128-bit key of the set, and the set's first shingles by hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, others, heads = [], [], [], []
+            sizes, keys, heads = [], [], []
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)
                 sizes.append(n)
-                keys.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)))
-                others.append(int(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
-                heads.append(found[:n - _needed(n, percent) + max(1, int(SPARE * n))].view(np.int64))
+                keys.append(set_key(found))
+                heads.append(found[:n - least_common(n, percent) + max(1, int(SPARE * n))].view(np.int64))
             ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(others, pa.int64()),
+                [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array([key[k] for key in keys], pa.int64()) for k in range(2)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*heads, np.zeros(0, np.int64)])))],
                 ["id", "n", "key", "key2", "head"])
     return run
 
 
-def _sets(width: int):
-    """Per document: its set of shingles in ascending order."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [found.view(np.int64) for found in shingle_sets(batch.column(1), width)]
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))], ["id", "shingles"])
-    return run
-
-
 def _repeated(postings: DataFrame, owner: str) -> DataFrame:
     """Postings of shingles that several owners have, with the number of postings as ``df``.
 
@@ -88,89 +69,7 @@ def _similar(percent: int):
             & (100 * common >= percent * (F.size("x") + F.size("y") - common)))
 
 
-def _links_of_blocks(percent: int):
-    """Links between sets of two blocks that lie in different components so far, reduced to a forest."""
-    def incidence(sets: list[np.ndarray], terms: np.ndarray, rows: int) -> np.ndarray:
-        out = np.zeros((rows, len(terms)), np.float32)
-        for row, found in enumerate(sets):
-            at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-            out[row, at[terms[at] == found]] = 1
-        return out
-
-    def shared(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-        """Common shingles of each set of a and each of b; only shingles on both sides count."""
-        terms = np.intersect1d(np.unique(np.concatenate(a)), np.unique(np.concatenate(b)), assume_unique=True)
-        out = np.zeros((len(a), len(b)), np.float32)
-        step = max(1, 8_000_000 // (len(a) + len(b)))
-        for k in range(0, len(terms), step):
-            part = terms[k:k + step]
-            out += incidence(a, part, len(a)) @ incidence(b, part, len(b)).T
-        return out
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for left, right in zip(batch.column(0), batch.column(1)):
-                sides = []
-                for side in (left.values, right.values):
-                    ids, groups, sets = (side.field(k) for k in range(3))
-                    ends = sets.offsets.to_numpy()
-                    flat = sets.values.to_numpy()
-                    sides.append((ids.to_numpy(), groups.to_numpy(), [flat[p:q] for p, q in zip(ends[:-1], ends[1:])]))
-                (ids, groups, a), (ids2, groups2, b) = sides
-                maybe = groups[:, None] != groups2[None, :]
-                for last in (False, True):
-                    if maybe.any():
-                        cut = [[s[_needed(len(s), percent) - 1:] if last else s[:len(s) - _needed(len(s), percent) + 1]
-                                for s in side] for side in (a, b)]
-                        maybe &= shared(*cut) > 0
-                if not maybe.any():
-                    continue
-                common = shared(a, b)
-                sizes = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b])[None, :]
-                root: dict[int, int] = {}
-                for i, j in np.argwhere(maybe & (100 * common >= percent * (sizes - common))).tolist():
-                    ends = []
-                    for node in (int(groups[i]), int(groups2[j])):
-                        while root.get(node, node) != node:
-                            node = root[node]
-                        ends.append(node)
-                    if ends[0] != ends[1]:
-                        root[max(ends)] = min(ends)
-                        out.append((int(ids[i]), int(ids2[j])))
-            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in out], pa.int64()),
-                                              pa.array([q for _, q in out], pa.int64())], ["a", "b"])
-    return run
-
-
-def _remaining_links(index: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups among sets that share an index shingle.
-
-    Sets that are candidates of each other, directly or through others, form
-    families, and each family is dealt to blocks of bounded size.  Two blocks meet
-    once if any shingle occurs in both.  Rows grow with the number of blocks and not of pairs of sets.
-    """
-    marked = index.join(groups, F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", "n", F.coalesce("component", "id").alias("grp"))
-    mixed = (marked.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.min("id").alias("least"))
-             .where("low <> high").select("shingle", "least"))
-    marked = materialize(marked.join(mixed, "shingle"), "mixed")
-    families = connected_components(marked.select("id", "least")).toDF("id", "family")
-    members = marked.select("id", "n", "grp").distinct().join(families, "id")
-    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
-    members = materialize(members.join(parts, "family").select(
-        "id", "grp", "family", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")), "members")
-    blocks = materialize(members.join(sets, "id").groupBy("family", "part")
-                         .agg(F.collect_list(F.struct("id", "grp", "shingles")).alias("sets")), "blocks")
-
-    places = marked.select("shingle", "id").join(members, "id").select("shingle", "family", "part").distinct()
-    meetings = (places.join(places.select("shingle", F.col("part").alias("part2")), "shingle")
-                .where("part <= part2").select("family", "part", "part2").distinct())
-    return (meetings.join(blocks.withColumnRenamed("sets", "x"), ["family", "part"])
-            .join(blocks.select("family", F.col("part").alias("part2"), F.col("sets").alias("y")), ["family", "part2"])
-            .select("x", "y").mapInArrow(_links_of_blocks(percent), "a long, b long"))
-
-
+@releases_tables
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
@@ -203,7 +102,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
               .select(F.col("first_id").alias("id")))
     chosen = materialize(chosen, "chosen")
     side = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
-    sets = materialize(source.join(side, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"),
+    sets = materialize(source.join(side, "id", "left_semi").mapInArrow(sets_of_shingles(width), "id long, shingles array<long>"),
                        "sets")
 
     counted = _repeated(sets.select("id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")), "id")
@@ -222,7 +121,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         .where(_similar(percent)).select("a", "b"), "links")
     groups = connected_components(links)
-    more = materialize(_remaining_links(index, sets, groups, percent), "links")
+    more = links_between_groups(index, sets, groups, percent)
     groups = connected_components(groups.select("node", "component").union(more))
 
     classes = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
