@@ -11,12 +11,17 @@ of ordered bins and keeps, for every wanted rank, the one bin that holds it:
    are read again, in ``BINS`` equal parts between its least and greatest value.
 
 Every pass is a partial aggregation, so a hot value or group costs a counter.
-Two or three passes are usual.  Nulls and NaN are missing values.
+Two or three passes are usual.  The bins of whole columns are few, so the driver looks up their
+ranks; those of groups stay in Spark.  Nulls and NaN are missing values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,14 +29,12 @@ from pyspark.sql import functions as F
 from tabprep.session import materialize
 
 #: Parts into which a bin is divided when it is read again.
-BINS = 10_000
+BINS = 2000
 #: Bins of the first pass between two powers of two.
 BINS_IN_OCTAVE = 64
 #: Added to a binary exponent to make it positive.
 EXPONENT_SHIFT = 1100
 
-RANKS = "c int, g int, target int, total long, rank long, lo double, hi double"
-
 
 def _long(df: DataFrame, cols: dict[int, str], group: str | None = None) -> DataFrame:
     """(c, g, v) rows: column number, group value and value as double, without missing values."""
@@ -46,6 +49,17 @@ def _long(df: DataFrame, cols: dict[int, str], group: str | None = None) -> Data
     return out.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
+def _first_bin() -> Column:
+    """Bins by sign and magnitude."""
+    size = F.signum("v") * (EXPONENT_SHIFT + F.log2(F.abs("v")))
+    return F.floor(F.coalesce(size, F.lit(0.0)) * BINS_IN_OCTAVE)
+
+
+def _part(lo: str, hi: str) -> Column:
+    """Equal parts between the least and greatest value of a bin."""
+    return F.floor((F.col("v") - F.col(lo)) / (F.col(hi) - F.col(lo)) * BINS)
+
+
 def _count_bins(values: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     """Per bin: its least and greatest value, its rows and the rows of the same key before it."""
     bins = values.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), *more)
@@ -55,8 +69,7 @@ def _count_bins(values: DataFrame, keys: list[str], *more: Column) -> DataFrame:
 
 def _first_ranks(long: DataFrame, probs: Sequence[float]) -> DataFrame:
     """The bin of every wanted rank; targets 2i and 2i + 1 are the ranks around probability i."""
-    size = F.signum("v") * (EXPONENT_SHIFT + F.log2(F.abs("v")))
-    bins = _count_bins(long.withColumn("bin", F.floor(F.coalesce(size, F.lit(0.0)) * BINS_IN_OCTAVE)), ["c", "g"])
+    bins = _count_bins(long.withColumn("bin", _first_bin()), ["c", "g"])
     bins = bins.withColumn("total", F.sum("n").over(Window.partitionBy("c", "g")))
     at = [F.lit(float(p)) * (F.col("total") - 1) for p in probs]
     ranks = F.array(*[side(x).cast("long") for x in at for side in (F.floor, F.ceil)])
@@ -70,9 +83,8 @@ def _narrowed(long: DataFrame, ranks: DataFrame) -> DataFrame:
     inside = ranks.where("lo < hi").groupBy(F.col("c").alias("kc"), F.col("g").alias("kg"), "lo", "hi").agg(
         F.collect_list(F.struct("target", "total", "rank")).alias("wanted"))
     found = long.join(inside, (F.col("c") == F.col("kc")) & F.col("g").eqNullSafe(F.col("kg")) & F.col("v").between(F.col("lo"), F.col("hi")))
-    part = F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * BINS)
     keys = ["c", "g", "was"]
-    bins = _count_bins(found.select("c", "g", F.col("lo").alias("was"), "v", "wanted", part.alias("bin")), keys, F.first("wanted").alias("wanted"))
+    bins = _count_bins(found.select("c", "g", F.col("lo").alias("was"), "v", "wanted", _part("lo", "hi").alias("bin")), keys, F.first("wanted").alias("wanted"))
     inner = (bins.select("c", "g", "lo", "hi", "n", "before", F.inline("wanted")).where("rank >= before and rank < before + n")
              .select("c", "g", "target", "total", (F.col("rank") - F.col("before")).alias("rank"), "lo", "hi"))
     return ranks.where("lo = hi").union(inner)
@@ -83,26 +95,50 @@ def _between(low: float, high: float, p: float, total: int) -> float:
     return low if low == high else low + (x - int(x)) * (high - low)
 
 
+def _held_by(bins: Iterable, ranks: Iterable[int]) -> list[tuple[int, float, float]]:
+    """For each rank the bin that holds it: rank within the bin, least and greatest value."""
+    ordered = sorted(bins, key=lambda r: r["bin"])
+    ends = list(accumulate(r["n"] for r in ordered))
+    at = [bisect_right(ends, rank) for rank in ranks]
+    return [(rank - ends[k] + ordered[k]["n"], ordered[k]["lo"], ordered[k]["hi"]) for rank, k in zip(ranks, at)]
+
+
 def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Exact quantiles per column; a column without values has None for each probability.
 
-    The driver holds two ranks per column and probability between passes.
+    Each pass is one aggregation.  The driver sees the counts of a bounded number of bins: those of the first
+    pass, and then ``BINS`` for every bin that holds a wanted rank.
     """
-    rows = _first_ranks(_long(df, dict(enumerate(cols))), probs).collect()
-    while unsettled := [r for r in rows if r["lo"] < r["hi"]]:
-        long = _long(df, {c: cols[c] for c in sorted({r["c"] for r in unsettled})})
-        found = _narrowed(long, df.sparkSession.createDataFrame(unsettled, RANKS)).collect()
-        rows = [r for r in rows if r["lo"] == r["hi"]] + found
-    found = {(r["c"], r["target"]): (r["lo"], r["total"]) for r in rows}
-    return {name: [_between(found[c, 2 * i][0], found[c, 2 * i + 1][0], p, found[c, 0][1]) if (c, 0) in found else None
+    counts = F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    by_column = defaultdict(list)
+    for r in _long(df, dict(enumerate(cols))).groupBy("c", _first_bin().alias("bin")).agg(*counts).collect():
+        by_column[r["c"]].append(r)
+    totals = {c: sum(r["n"] for r in bins) for c, bins in by_column.items()}
+    found = {}
+    for c, bins in by_column.items():
+        ranks = [int(side(p * (totals[c] - 1))) for p in probs for side in (floor, ceil)]
+        found |= {(c, k): held for k, held in enumerate(_held_by(bins, ranks))}
+    while unsettled := sorted({(c, lo, hi) for (c, _), (_, lo, hi) in found.items() if lo < hi}):
+        ranges = df.sparkSession.createDataFrame([(k, *r) for k, r in enumerate(unsettled)], "k int, kc int, least double, most double")
+        long = _long(df, {c: cols[c] for c in sorted({c for c, _, _ in unsettled})})
+        inside = long.join(F.broadcast(ranges), (F.col("c") == F.col("kc")) & F.col("v").between(F.col("least"), F.col("most")))
+        parts = defaultdict(list)
+        for r in inside.groupBy("k", _part("least", "most").alias("bin")).agg(*counts).collect():
+            parts[unsettled[r["k"]]].append(r)
+        found |= {(c, k): _held_by(parts[c, lo, hi], [rank])[0] for (c, k), (rank, lo, hi) in found.items() if lo < hi}
+    return {name: [_between(found[c, 2 * i][1], found[c, 2 * i + 1][1], p, totals[c]) if c in totals else None
                    for i, p in enumerate(probs)] for c, name in enumerate(cols)}
 
 
-def group_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: str) -> DataFrame:
+def group_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: str | Sequence[str]) -> DataFrame:
     """(``by``, rows, q): per group the number of its values and their exact quantiles as an array.
 
+    ``by`` names one key column or several.  A group without values has no row.
     Ranks of all groups stay in a stored table, so the number of groups is not limited.
     """
+    if not isinstance(by, str):
+        keyed = df.select(F.struct(*by).alias("__key"), value)
+        return group_quantiles(keyed, value, probs, "__key").select("__key.*", "rows", "q")
     long = _long(df, {0: value}, by)
     ranks = materialize(_first_ranks(long, probs), "ranks")
     while not ranks.where("lo < hi").isEmpty():

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.expressions import binary_encode
 from tabprep.operators.cleaning import drop_incomplete
+from tabprep.operators.clustering import fit_kmeans
 from tabprep.operators.scaling import MinMaxModel, fit_minmax
 from tabprep.operators.splitting import SPLITS, fit_split, split_frames
 from tabprep.plans.constants import SHOPPER_SCALED, SPLIT_SEED, TEST_SHARE, VALIDATE_SHARE
-from tabprep.session import scratch_path
+from tabprep.session import materialize, scratch_path
 from tabprep.sources.files import write_divided
-from tabprep.sources.tables import read_table
+from tabprep.sources.queries import stored_query
+from tabprep.sources.tables import SHOPPERS, read_table
 
 KEY = "customer_id"
 ENCODED_COLUMNS = ["customer_id", "is_female", "age", "annual_income", "spending_score"]
@@ -93,3 +95,23 @@ def customer_split_shapes(spark: SparkSession, base: str) -> DataFrame:
 
 def complete_customers(spark: SparkSession, base: str) -> DataFrame:
     return drop_incomplete(shoppers(spark, base))
+
+
+def customer_segments(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Scaled shoppers with one of ``k`` segments, learned on the train split only.
+
+    Segments are numbered by mean income, then spending score, then age.  A shopper with a missing value has none.
+    """
+    features = ["annual_income", "spending_score", "age"]
+    scaled = materialize(modeling_data(shoppers(spark, base), scale=True)[0], "scaled-shoppers")
+    fit = fit_kmeans(scaled.where(F.col("split") == "train"), features, k)
+    return fit.transform(scaled).select(*ENCODED_COLUMNS, "split", "cluster")
+
+
+def database_customers(spark: SparkSession, database: str, query: str = "SELECT * FROM shoppers", refresh: bool = False, **options) -> DataFrame:
+    """The shopper register from a database through any query that returns its columns.
+
+    ``database`` is a JDBC URL, or a folder with an export of the table.  A rerun of the same query returns the stored
+    copy unless ``refresh`` is asked for.  ``options`` hold connection properties and the like, see ``read_jdbc_table``.
+    """
+    return stored_query(spark, database, query, KEY, "database-customers", SHOPPERS, refresh, **options)

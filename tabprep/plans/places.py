@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,15 @@ def place_mixed_clusters(spark: SparkSession, base: str) -> DataFrame:
 def place_elbow(spark: SparkSession, base: str) -> DataFrame:
     curve = elbow_curve(points(spark, base), MIXED, range(1, 7))
     return spark.createDataFrame(curve, "k int, wcss double")
+
+
+def place_cluster_maps(spark: SparkSession, base: str, degrees: int = 5) -> DataFrame:
+    """Number of map points per cell of the world map and cluster, for each of the three fits."""
+    fits = {"coordinates": place_coordinate_clusters, "language": place_language_clusters, "mixed": place_mixed_clusters}
+    rows = reduce(DataFrame.union, [fit(spark, base).select(F.lit(name).alias("fit"), "latitude", "longitude", "cluster") for name, fit in fits.items()])
+
+    def cell(axis: str, limit: int):
+        return F.least(F.floor((F.col(axis) + limit) / degrees), F.lit(2 * limit // degrees - 1)).cast("int")
+
+    on_map = rows.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90))
+    return on_map.groupBy("fit", cell("longitude", 180).alias("x_bin"), cell("latitude", 90).alias("y_bin"), "cluster").agg(F.count(F.lit(1)).alias("points"))

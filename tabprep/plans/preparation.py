@@ -8,16 +8,19 @@ not.  Every prepared row carries ``sale_id`` as its key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.expressions import flag, rescale
 from tabprep.operators.cleaning import discard_outliers, drop_incomplete, drop_sparse, fill_mode
 from tabprep.operators.clustering import elbow_curve, fit_kmeans
-from tabprep.operators.profiling import box_stats, value_counts
+from tabprep.operators.profiling import box_stats, histogram, scatter_grid, value_counts
 from tabprep.operators.scaling import fit_minmax
 from tabprep.operators.selection import f_scores, score_table, select_k_best
 from tabprep.operators.splitting import fit_split
+from tabprep.operators.stats import min_max
 from tabprep.plans import features as feat
 from tabprep.plans.acquisition import acquire_properties, acquired_columns, trimmed
 from tabprep.plans.constants import (
@@ -161,6 +164,58 @@ def county_flag_clusters(spark: SparkSession, base: str) -> DataFrame:
     return fit.transform(pts).select("parcelid", "cluster")
 
 
+def parcel_cluster_map(spark: SparkSession, base: str, bins: int = 50) -> DataFrame:
+    """Number of parcels per cell of a map grid and county-flag cluster.
+
+    The clusters are learned from all parcels; those without coordinates aren't on the map.
+    """
+    pts = county_points(read_table(spark, base, "parcel_properties").select("fips", "longitude", "latitude"))
+    on_map = fit_kmeans(pts, ["OC", "VC"], 2).transform(pts).na.drop(subset=["longitude", "latitude"])
+    ranges = min_max(on_map, ["longitude", "latitude"])
+
+    def cell(axis: str):
+        low, high = ranges[axis]
+        if low is None or low == high:
+            return F.lit(0)
+        return F.least(F.floor(F.lit(bins) * (F.col(axis) - F.lit(low)) / F.lit(high - low)), F.lit(bins - 1)).cast("int")
+
+    return on_map.groupBy(cell("longitude").alias("x_bin"), cell("latitude").alias("y_bin"), "cluster").agg(F.count(F.lit(1)).alias("points"))
+
+
+def train_split_charts(spark: SparkSession, base: str) -> DataFrame:
+    """The tables behind the exploration's charts of the basic preparation's train split, as one long table.
+
+    ``chart`` names the chart: box_bedrooms, box_bathrooms and box_county (log error per group, one row per
+    statistic), grid_location, grid_tax_value, grid_area and grid_year_built (points per cell, and mean absolute log error for
+    the location), and histogram (rows per bin or value of each column).  ``item`` is the group, county or column, ``x`` and
+    ``y`` the cell or bin, ``measure`` what ``value`` holds.
+    """
+    prepared = materialize(prepare_properties_basic(spark, base), "basic-preparation")
+    train = prepared.where(F.col("split") == "train").drop("split", KEY)
+    none = F.lit(None).cast("int")
+
+    def rows(df: DataFrame, chart: str, item, x, y, measures: dict) -> DataFrame:
+        values = F.explode(F.create_map(*[part for name, column in measures.items() for part in (F.lit(name), column.cast("double"))]))
+        return df.select(F.lit(chart).alias("chart"), item.cast("string").alias("item"), x.cast("int").alias("x"), y.cast("int").alias("y"),
+                         values.alias("measure", "value"))
+
+    parts = []
+    for by in ("bedrooms", "bathrooms", "county"):
+        if by in train.columns:
+            box = box_stats(train, "log_error", by)
+            parts.append(rows(box, f"box_{by}", F.col(by), none, none, {c: F.col(c) for c in box.columns if c != by}))
+    for name, x, y in (("location", "longitude", "latitude"), ("tax_value", "tax_value", "log_error"),
+                       ("area", "area", "log_error"), ("year_built", "year_built", "log_error")):
+        if {x, y} <= set(train.columns):
+            size = F.abs("log_error") if name == "location" else None
+            grid = scatter_grid(train, F.col(x), F.col(y), 50, hue=F.col("county"), hue_name="county", size=size, size_name="mean_abs_error")
+            parts.append(rows(grid, f"grid_{name}", F.col("county"), F.col("x_bin"), F.col("y_bin"),
+                              {c: F.col(c) for c in ("points", "mean_abs_error") if c in grid.columns}))
+    bars = histogram(train)
+    parts.append(rows(bars, "histogram", F.concat_ws("=", "column", "value"), F.col("bin"), none, {c: F.col(c) for c in ("rows", "lower", "upper")}))
+    return reduce(DataFrame.union, parts).where(F.col("value").isNotNull())
+
+
 SELECTION_SOURCES = {"year_built": "yearbuilt", "area": "calculatedfinishedsquarefeet",
                      "bedrooms": "bedroomcnt", "bathrooms": "bathroomcnt",
                      "latitude": "latitude", "longitude": "longitude"}
