@@ -1,6 +1,6 @@
 """Removal of repeated lines, exact and fuzzy, across all documents.
 
-Lines are compared by MinHash over the shingles at every byte: bands of hashes find
+Lines are compared by MinHash over the shingles at every byte: bands of values find
 candidates, their exact Jaccard similarity decides, and one line of each
 connected group stays.  Everything runs as Spark SQL expressions.
 """
@@ -11,27 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
-from tabprep.session import materialize, table_path
+from tabprep.session import materialize, releases_tables, table_path
 
-#: Bands of hashes and hashes in a band.  Lines of similarity s meet in a band with probability
-#: 1 - (1 - s**3)**8: 0.997 at 0.8 and over 0.999 at 0.9.
-BANDS, BAND_HASHES = 8, 3
-#: Four bits of each hash are kept, and candidates differ in those of this many hashes at most: over 0.999 of the pairs of
-#: similarity 0.8 that meet in a band do, and one in fourteen at 0.3.
+#: MinHash values of a line, and bands of them.  Band b reads the values at 2b + BAND_PLACES, modulo their number.  In simulations two
+#: lines of similarity 0.8 became candidates with a probability of 0.93 at 30 shingles, 0.98 at 75 and 0.98 at 350, and lines of 0.9 with 0.99.
+HASHES, BANDS, BAND_PLACES = 24, 12, (0, 1, 2, 7)
+#: Four bits of each value are kept, and candidates differ in those of this many values at most.
 MOST_DIFFERENT = 10
 #: Bytes in a shingle.
 SHINGLE = 5
-#: Weight of a block of lines on average when they are compared block against block: each line's bytes and LINE_WEIGHT.
-BLOCK_WEIGHT, LINE_WEIGHT = 200_000, 400
-#: Lines of a band key that are gathered in one row at most.
-FEW_LINES = 500
-#: Rows broadcast at most; more are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+#: Lines of a band key that one task compares with each other at most, on average.
+BLOCK_LINES = 2000
+#: Documents whose lines are removed are broadcast if they are this few and have this many removed lines at most (about 24 MB).
+BROADCAST_ROWS, BROADCAST_LINES = 200_000, 2_000_000
 
 
-def _side(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it is small enough.  It must be stored, as it is counted."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _masks() -> list[int]:
+    """One constant for each MinHash value: the least of all shingle hashes after XOR with it."""
+    x, out = 0x9E3779B97F4A7C15, []
+    for _ in range(HASHES):
+        x = (x * 0xD1342543DE82EF95 + 1) % (1 << 64)
+        out.append(((x ^ (x >> 29)) * 0xBF58476D1CE4E5B9) % (1 << 63))
+    return out
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -51,26 +52,27 @@ def _shingle(data: Column, start: Column) -> Column:
 
 
 def _shingles(line: Column) -> Column:
-    """Distinct hashes of a line's shingles."""
-    data = line.cast("binary")
-    return F.array_distinct(F.transform(_starts(data), lambda k: _shingle(data, k)))
+    """Distinct shingles of a line: the five bytes at every position."""
+    data = F.decode(line.cast("binary"), "ISO-8859-1")  # a character for each byte
+    every = F.regexp_extract_all(data, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.array_distinct(F.when(F.length(data) < SHINGLE, F.array(data)).otherwise(every))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Band keys and a few bits of each hash for every distinct line, from all its shingles."""
-    count = BANDS * BAND_HASHES
+    """Band keys and a few bits of each MinHash value for every distinct line, from all its shingles."""
     data = F.col("data")
     # Rows, not arrays, as only these run as generated code.
     least = (lines.select("line_hash", F.col("line").cast("binary").alias("data"))
              .select("line_hash", "data", F.explode_outer(_starts(data)).alias("start"))
              .select("line_hash", _shingle(data, F.col("start")).alias("h"))
-             .groupBy("line_hash").agg(*[F.min(F.hash("h", F.lit(k))).alias(f"m{k}") for k in range(count)]))
-    keys = [F.xxhash64(F.lit(b), *[f"m{b * BAND_HASHES + k}" for k in range(BAND_HASHES)]) for b in range(BANDS)]
+             .groupBy("line_hash").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(_masks())]))
+    keys = [F.xxhash64(F.lit(b), *[f"m{(2 * b + k) % HASHES}" for k in BAND_PLACES]) for b in range(BANDS)]
+
 
     def planes(first: int) -> Column:
-        """Bit ``first`` of every hash, and above them the next bit of every hash."""
-        return sum((F.shiftleft(F.shiftright(F.col(f"m{k}"), first + j).bitwiseAND(1).cast("long"), j * count + k)
-                    for k in range(count) for j in range(2)), F.lit(0).cast("long"))
+        """Bit ``first`` of every value, and above them the next bit of every value."""
+        return sum((F.shiftleft(F.shiftright(F.col(f"m{k}"), first + j).bitwiseAND(1), j * HASHES + k)
+                    for k in range(HASHES) for j in range(2)), F.lit(0).cast("long"))
 
     return least.select("line_hash", F.struct(planes(0).alias("low"), planes(2).alias("high")).alias("bits"), F.array(*keys).alias("keys"))
 
@@ -83,129 +85,97 @@ def _alike(p: Column, q: Column, percent: int) -> Column:
 
 
 def _few_differ(p: Column, q: Column) -> Column:
-    """Whether two signatures' bits differ for few hashes."""
-    count = BANDS * BAND_HASHES
+    """Whether two signatures' bits differ for few values."""
     low, high = (p[part].bitwiseXOR(q[part]) for part in ("low", "high"))
     either = low.bitwiseOR(high)
-    return F.bit_count(either.bitwiseOR(F.shiftright(either, count)).bitwiseAND((1 << count) - 1)) <= MOST_DIFFERENT
+    return F.bit_count(either.bitwiseOR(F.shiftright(either, HASHES)).bitwiseAND((1 << HASHES) - 1)) <= MOST_DIFFERENT
 
 
-def _links_of_blocks(x: Column, y: Column, percent: int) -> Column:
-    """Links between similar lines of blocks x and y that lie in different groups, as few as join these groups.
+def _first_pairs(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare first: each line with two others at most.
 
-    Every line of x meets every line of y.  ``names`` holds the present group of each line, so
-    lines that a former link has joined aren't compared again, and a link costs no other pair.
+    Of the lines with the smallest hash of each of its keys, these are the two of smallest and largest hash.
     """
-    def members(block: Column, before: Column) -> Column:
-        return F.transform(block, lambda m, k: F.struct(
-            m["line_hash"].alias("id"), m["bits"].alias("bits"), (k + before).alias("at"), _shingles(m["line"]).alias("shingles")))
-
-    def compare(state: Column, p: Column, q: Column) -> Column:
-        old, new = F.get(state["names"], q["at"]), F.get(state["names"], p["at"])
-        joined = F.struct(F.transform(state["names"], lambda name: F.when(name == old, new).otherwise(name)).alias("names"),
-                          F.concat(state["links"], F.array(F.struct(p["id"].alias("a"), q["id"].alias("b")))).alias("links"))
-        return F.when((old != new) & _few_differ(p["bits"], q["bits"]) & _alike(p["shingles"], q["shingles"], percent),
-                      joined).otherwise(state)
-
-    def links(both: Column) -> Column:
-        start = F.struct(both["names"].alias("names"), F.array().cast("array<struct<a:bigint,b:bigint>>").alias("links"))
-        return F.aggregate(both["x"], start, lambda state, p: F.aggregate(both["y"], state, lambda now, q: compare(now, p, q)))["links"]
+    least = met.groupBy("key").agg(F.min(F.struct("line_hash", "bits")).alias("least"))
+    ends = (met.join(least, "key").where((F.col("line_hash") != F.col("least.line_hash")) & _few_differ(F.col("bits"), F.col("least.bits")))
+            .groupBy("line_hash").agg(F.min("least.line_hash").alias("low"), F.max("least.line_hash").alias("high")))
+    return ends.select(F.explode(F.array("low", "high")).alias("a"), F.col("line_hash").alias("b")).distinct()
 
-    # A lambda binds the shingles once, so they aren't computed anew for every line.
-    both = F.struct(members(x, F.lit(0)).alias("x"), members(y, F.size(x)).alias("y"),
-                    F.transform(F.concat(x, y), lambda m: m["grp"]).alias("names"))
-    return F.flatten(F.transform(F.array(both), links))
 
+def _other_pairs(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """All likely pairs (a, b) of lines that share a band key but lie in different groups.
 
-def _crowded(met: DataFrame, bits: DataFrame) -> DataFrame:
-    """Lines (key, line_hash, bits) that may be similar to others of their key besides those of smallest and largest hash.
-
-    In keys of few lines, those whose bits are unlike all others' are left out before any text is read.
+    Lines of a key with very many are dealt to parts, and each part meets all lines of the key in a task of its own.
     """
-    inner = met.where("n > 3 and line_hash <> low and line_hash <> high").select("key", "line_hash", "n").join(bits, "line_hash")
-    few = inner.where(F.col("n") <= FEW_LINES).groupBy("key").agg(F.collect_list(F.struct("line_hash", "bits")).alias("all"))
-    partner = F.transform(F.array("all"), lambda all_: F.filter(all_, lambda p: F.exists(
-        all_, lambda q: (p["line_hash"] != q["line_hash"]) & _few_differ(p["bits"], q["bits"]))))
-    return (few.select("key", F.explode(F.flatten(partner)).alias("line")).select("key", "line.line_hash", "line.bits")
-            .union(inner.where(F.col("n") > FEW_LINES).select("key", "line_hash", "bits")))
+    marked = met.join(groups, F.col("line_hash") == F.col("node"), "left").select(
+        "key", "line_hash", "bits", F.coalesce("component", "line_hash").alias("grp"))
+    mixed = (marked.groupBy("key").agg(F.min("grp").alias("least"), F.max("grp").alias("most"), F.ceil(F.count(F.lit(1)) / BLOCK_LINES).alias("parts"))
+             .where("least <> most").select("key", "parts"))
+    members = materialize(marked.join(mixed, "key"), "members")
+    one = members.select("key", F.pmod("line_hash", "parts").alias("part"), F.col("line_hash").alias("a"), F.col("grp").alias("grp_a"), F.col("bits").alias("bits_a"))
+    other = members.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("line_hash").alias("b"), "grp", "bits")
+    return (one.join(other, ["key", "part"]).where((F.col("a") < F.col("b")) & (F.col("grp_a") != F.col("grp")) & _few_differ(F.col("bits_a"), F.col("bits")))
+            .select("a", "b").distinct())
 
 
-def _remaining_links(crowded: DataFrame, texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups among lines that share a band key.
-
-    The lines of a key are dealt to blocks of bounded size, and each two blocks
-    meet once.  Rows grow with the number of blocks and not of pairs of lines.
-    """
-    marked = crowded.join(groups, F.col("line_hash") == F.col("node"), "left").select(
-        "key", "line_hash", "bits", F.coalesce("component", "line_hash").alias("grp"))
-    mixed = marked.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high").select("key")
-    members = materialize(marked.join(mixed, "key").join(texts, "line_hash"), "members")
-    parts = materialize(members.groupBy("key").agg(
-        F.ceil(F.sum(F.octet_length("line") + LINE_WEIGHT) / BLOCK_WEIGHT).alias("parts")), "parts")
-    blocks = materialize(
-        members.join(parts, "key").groupBy("key", F.pmod(F.xxhash64("line_hash"), F.col("parts")).alias("part"))
-        .agg(F.collect_list(F.struct("line_hash", "bits", "grp", "line")).alias("x")), "blocks")
-    meetings = (parts.select("key", "parts", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-                .select("key", "part", F.explode(F.sequence("part", F.col("parts") - 1)).alias("part2")))
-    return (meetings.join(blocks, ["key", "part"]).join(blocks.toDF("key", "part2", "y"), ["key", "part2"])
-            .select(F.explode(_links_of_blocks(F.col("x"), F.col("y"), percent)).alias("link")).select("link.a", "link.b"))
+def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose exact Jaccard similarity is ``percent`` or more."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
+    texts = materialize(lines.join(wanted, "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line")), "texts")
+    compared = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    return (compared.select("a", "b", F.array(F.struct(_shingles(F.col("x")).alias("p"), _shingles(F.col("y")).alias("q"))).alias("both"))
+            .where(F.exists("both", lambda s: _alike(s["p"], s["q"], percent))).select("a", "b"))
 
 
+@releases_tables
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Groups (node, component) of distinct lines, by hash, that links of Jaccard similarity ``percent`` or more join.
 
-    ``lines`` has columns line and line_hash.  Lines that share a band key are
-    first compared with the two of smallest and largest hash, which completes most groups at
-    2n comparisons for n lines.  Where a key still spans several groups, all its lines are compared.
+    ``lines`` has columns line and line_hash.  Lines that share a band key are first compared with two
+    others, which completes most groups.  Where a key still spans several groups, all its lines of different groups are compared.
     """
     signatures = materialize(_signatures(lines), "signatures")
-    bands = signatures.select("line_hash", F.explode("keys").alias("key"))
-    ends = (bands.groupBy("key").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.count(F.lit(1)).alias("n"))
-            .where("low <> high"))
-    met = materialize(bands.join(ends, "key"), "met")
-    bits = signatures.select("line_hash", "bits")
-    pairs = (met.select("line_hash", F.explode(F.array("low", "high")).alias("other"))
-             .where("line_hash <> other").select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
-             .distinct())
-    likely = materialize(
-        pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-        .where(_few_differ(F.col("bits_a"), F.col("bits_b"))).select("a", "b"), "pairs")
-    crowded = materialize(_crowded(met, bits), "crowded")
-    wanted = materialize(likely.select("a").union(likely.select("b")).union(crowded.select("line_hash")).distinct().toDF("line_hash"), "wanted")
-    texts = materialize(lines.join(_side(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line")), "lines")
-    compared = likely.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    links = (compared.select("a", "b", F.array(F.struct(_shingles(F.col("x")).alias("p"), _shingles(F.col("y")).alias("q"))).alias("both"))
-             .where(F.exists("both", lambda s: _alike(s["p"], s["q"], percent))).select("a", "b"))
-    groups = connected_components(links)
-    more = materialize(_remaining_links(crowded, texts, groups, percent), "links")
+    bands = signatures.select("line_hash", F.explode("keys").alias("key")).repartition("key")
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    met = materialize(bands.join(shared, "key").join(signatures.select("line_hash", "bits"), "line_hash"), "met")
+    groups = connected_components(_verified(materialize(_first_pairs(met), "pairs"), lines, percent))
+    more = materialize(_verified(materialize(_other_pairs(met, groups), "pairs"), lines, percent), "links")
     return groups if more.isEmpty() else connected_components(groups.union(more))
 
 
+@releases_tables
+def repeated_lines(source: DataFrame, percent: int) -> DataFrame:
+    """Numbers of the lines that each document (doc_id, text) loses: (id, removed)."""
+    lines = _lines(source)
+    places = materialize(lines.select("doc_id", "number", "line_hash"), "places")
+    groups = similar_lines(lines.select("line", "line_hash"), percent)
+    first = places.groupBy("line_hash").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("times"))
+    grouped = first.join(groups, F.col("line_hash") == F.col("node"), "left").withColumn("grp", F.coalesce("component", "line_hash"))
+    kept = grouped.groupBy("grp").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
+    repeated = grouped.select("line_hash", "grp").join(kept, "grp").select("line_hash", "kept")
+    return (places.join(repeated, "line_hash").where(F.struct("doc_id", "number") != F.col("kept"))
+            .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("number").alias("removed")))
+
+
 def dedupe_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one line of each group of equal or similar lines over all documents.
 
     Returns the columns of ``docs`` with the text shortened, and lines_removed.
     The line in the document of smallest id stays, and there the first one.
     Blank lines stay where they are.  A null text stays null, and a document that loses
-    all lines has an empty text.  Rows with the same id count as the same document.
+    all lines has an empty text.  Rows with the same id count as the same document.  A column lines_removed
+    of the input is replaced.
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    lines = _lines(source)
-    places = materialize(lines.select("doc_id", "number", "line_hash"), "places")
-    groups = similar_lines(lines.select("line", "line_hash"), percent)
-    first = places.groupBy("line_hash").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("times"))
-    grouped = first.join(groups, F.col("line_hash") == F.col("node"), "left").withColumn("grp", F.coalesce("component", "line_hash"))
-    kept = grouped.groupBy("grp").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
-    repeated = materialize(grouped.select("line_hash", "grp").join(kept, "grp").select("line_hash", "kept"), "repeated")
-    removed = materialize(
-        places.join(repeated, "line_hash").where(F.struct("doc_id", "number") != F.col("kept"))
-        .groupBy("doc_id").agg(F.collect_set("number").alias("__removed")).withColumnRenamed("doc_id", "__removed_id"), "removed")
+    removed = repeated_lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), percent).toDF("__removed_id", "__removed")
+    size = removed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("__removed")), F.lit(0))).first()
+    if size[0] <= BROADCAST_ROWS and size[1] <= BROADCAST_LINES:
+        removed = F.broadcast(removed)
     split = F.split(docs[text_col], "\n")
     left = F.sort_array(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("__removed")))
     text = F.when(F.col("__removed").isNull(), docs[text_col]).otherwise(
         F.element_at(F.transform(F.array(split), lambda parts: F.array_join(F.transform(left, lambda k: F.get(parts, k)), "\n")), 1))
-    return (docs.join(_side(removed), docs[id_col] == F.col("__removed_id"), "left")
-            .select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
+    return (docs.join(removed, docs[id_col] == F.col("__removed_id"), "left")
+            .select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "lines_removed"],
                     F.coalesce(F.size("__removed"), F.lit(0)).alias("lines_removed")))
 
 

@@ -7,7 +7,7 @@ from math import exp, log
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.session import materialize, table_path
+from tabprep.session import materialize, releases_tables, table_path
 
 #: Rates are summed as whole multiples of this fraction, so that sums don't depend on their order.
 RATE_UNIT = 1 << 20
@@ -58,6 +58,7 @@ def _tilts(docs: DataFrame, targets: list[float], cap: float) -> list[float]:
     raise ArithmeticError("the mix did not converge; its targets may lie above what the cap allows")
 
 
+@releases_tables
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), cap: int = 3, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text", base_rate: str | None = None) -> DataFrame:
     """How often each document enters a mix of the same size in words.
