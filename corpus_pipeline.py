@@ -2,7 +2,7 @@
 
 Five stages run in turn over all documents that the stage before has kept.
 Each is a function of (spark, docs, base) and returns a DataFrame, which is
-stored and read again before the next stage.  ``base`` is the folder of the
+stored and read again before the next stage.  A null text counts as an empty one.  ``base`` is the folder of the
 source tables.
 """
 
@@ -18,7 +18,7 @@ from tabprep.llm.mixing import mix_sources, repeat_documents
 from tabprep.llm.ngram_join import near_copies
 from tabprep.llm.packing import pack_documents
 from tabprep.llm.quality import fit_quality, held_out, quality_score
-from tabprep.session import materialize, table_path
+from tabprep.session import releases_tables, table_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -39,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document of smallest id in each group of similarity 0.8 or more on five-word shingles."""
     groups = near_copies(docs, width=5, percent=80)
-    dropped = materialize(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
+    dropped = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -62,9 +62,13 @@ STAGES = [
 ]
 
 
+@releases_tables
+def _after(spark: SparkSession, base: str, count: int) -> DataFrame:
+    """What the first ``count`` stages make of the table documents.  An earlier stage's result is deleted once the next one is stored."""
+    docs = _after(spark, base, count - 1) if count > 1 else spark.read.parquet(table_path(base, "documents"))
+    return STAGES[count - 1][1](spark, docs, base)
+
+
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """Apply all stages to the table documents in ``base``; every stage's result is stored."""
-    docs = spark.read.parquet(table_path(base, "documents"))
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, base), name.replace(" ", "-"))
-    return docs
+    """Apply all stages to the table documents in ``base``.  Every stage's result is stored, and the last one stays."""
+    return _after(spark, base, len(STAGES))
