@@ -43,9 +43,9 @@ def _kept(docs: list[tuple]) -> dict[int, str]:
     return {d: text and "\n".join(line for k, line in enumerate(text.split("\n")) if (d, k) not in gone) for d, text in docs}
 
 
-@pytest.mark.parametrize("block_lines", [2000, 7])
-def test_equals_all_pairs(spark, monkeypatch, block_lines):
-    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)
+@pytest.mark.parametrize("block_weight", [200_000, 5_000])
+def test_equals_all_pairs(spark, monkeypatch, block_weight):
+    monkeypatch.setattr(line_dedup, "BLOCK_WEIGHT", block_weight)
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 8)))
     lines = []
