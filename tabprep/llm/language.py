@@ -23,6 +23,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Trigram vectors held at a time.
 TRIGRAMS = 4096
+#: Cells of the table of texts by trigrams; more texts are taken in parts.
+CELLS = 2_000_000
 
 _SYMBOLS = 128
 _vectors: list[np.ndarray] = []
@@ -69,6 +71,8 @@ def text_vectors(texts: list[str | None], group: np.ndarray | None = None, group
         owner = group[owner]
     rows = groups if group is not None else len(texts)
     present = np.flatnonzero(np.bincount(grams, minlength=1))
+    if group is None and rows > 1 and rows * len(present) > CELLS:
+        return np.concatenate([text_vectors(texts[:rows // 2]), text_vectors(texts[rows // 2:])])
     place = np.zeros(present[-1] + 1 if len(present) else 1, np.int64)
     place[present] = np.arange(len(present))
     counts = np.bincount(owner * max(1, len(present)) + place[grams], minlength=rows * len(present))
@@ -137,8 +141,8 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_co
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(np.clip(scores, 0, 1), pa.float64())],
                                           ["lang_pred", "score"])
 
-    found = docs.withColumn("found", predict(F.col(text_col)))
-    return found.withColumns({"lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")}).drop("found")
+    found = docs.withColumn("__found", predict(F.col(text_col)))
+    return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
