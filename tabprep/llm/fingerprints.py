@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tabprep.session import materialize, table_path
 
-#: Terms are counted in this many slots by hash, so the lexicon's size doesn't grow with the vocabulary.
-SLOT_BITS = 18
-#: Shares of all documents between which a lexicon term's document frequency lies.
+#: Shares of all documents between which a lexicon term's document frequency lies.  The lower share bounds the
+#: lexicon: at 0.01 it holds at most 100 times as many terms as a document on average.
 BAND = (0.01, 0.03)
 #: Random subsets: bits that must match (a subset holds a term in 2**bits) and the number of subsets.
 SUBSETS = ((3, 4), (5, 8), (6, 16))
@@ -26,40 +25,35 @@ GROUP_BITS = 8
 #: Rows broadcast at most; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
-_SLOT = (1 << SLOT_BITS) - 1
-
 
 def term_hashes(text: Column) -> Column:
     """Distinct 64-bit hashes of the terms between a text's spaces."""
     return F.array_distinct(F.transform(F.split(text, " "), lambda w: F.xxhash64(w)))
 
 
-def build_lexicon(texts: DataFrame, text_col: str = "text", band: tuple[float, float] = BAND) -> bytes:
-    """One byte per slot: 1 if the slot's document frequency lies in the band.
+def build_lexicon(texts: DataFrame, text_col: str = "text", band: tuple[float, float] = BAND) -> list[int]:
+    """Hashes of the terms whose document frequency lies in the band, ascending.
 
     Every document counts.  A term that only one document has is never in the lexicon.
     """
     count = texts.count()
     # The outer form, as an inner one would compute the array twice to drop empty ones first.
-    slots = texts.select(F.explode_outer(F.array_distinct(F.transform(
-        term_hashes(F.col(text_col)), lambda h: h.bitwiseAND(_SLOT).cast("int")))).alias("slot"))
-    chosen = (slots.groupBy("slot").agg(F.count(F.lit(1)).alias("df"))
-              .where(F.col("slot").isNotNull() & F.col("df").between(max(2, band[0] * count), max(2, band[1] * count))).select("slot").collect())
-    lexicon = bytearray(1 << SLOT_BITS)
-    for row in chosen:
-        lexicon[row.slot] = 1
-    return bytes(lexicon)
+    terms = texts.select(F.explode_outer(term_hashes(F.col(text_col))).alias("term"))
+    chosen = (terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+              .where(F.col("term").isNotNull() & F.col("df").between(max(2, band[0] * count), max(2, band[1] * count))).select("term").collect())
+    return sorted(row.term for row in chosen)
 
 
-def codes(text: Column, lexicon: bytes) -> Column:
+def codes(text: Column, lexicon: list[int]) -> Column:
     """The fingerprint as an array of hashes: of all lexicon terms, then of each subset (null without a term).
 
     A text without lexicon terms is represented by all its terms.
     """
     terms = term_hashes(text)
-    known = F.filter(terms, lambda h: F.substring(F.lit(lexicon), h.bitwiseAND(_SLOT).cast("int") + 1, 1) == F.lit(b"\x01"))
+    # As SQL text, since a literal column for each term would take seconds to build.
+    known = F.call_function("filter", terms, F.expr(f"h -> h in ({', '.join(f'{h}L' for h in lexicon) or 'null'})"))
     chosen = F.sort_array(F.when(F.size(known) > 0, known).otherwise(terms))
-    subsets, shift = [], SLOT_BITS
+    subsets, shift = [], 0
     for bits, number in SUBSETS:
         subsets += [(((1 << bits) - 1) << shift, value << shift) for value in range(number)]
         shift += bits
@@ -87,13 +81,12 @@ def likeness(a: Column, b: Column) -> Column:
 def _first_of_next_group(docs: DataFrame) -> DataFrame:
     """For each group of ids, the smallest id after the group; after the last group, the smallest of all.
 
-    Groups are ordered within ranges of 65,536, and the few ranges among each other.
+    Groups are ordered within ranges, one for each partition, and these ranges among each other.
     """
     groups = docs.groupBy(F.shiftright("doc_id", GROUP_BITS).alias("grp")).agg(F.min("doc_id").alias("first_id"))
-    groups = groups.withColumn("area", F.shiftright("grp", 16))
+    groups = materialize(groups.repartitionByRange("grp").withColumn("area", F.spark_partition_id()), "groups")
     areas = groups.groupBy("area").agg(F.min("first_id").alias("area_first"))
-    ordered = Window.orderBy("area")
-    areas = areas.select("area", F.lead("area_first").over(ordered).alias("after"),
+    areas = areas.select("area", F.lead("area_first").over(Window.orderBy("area")).alias("after"),
                          F.min("area_first").over(Window.partitionBy()).alias("smallest"))
     following = F.lead("first_id").over(Window.partitionBy("area").orderBy("grp"))
     return groups.withColumn("following", following).join(areas, "area").select(
