@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.session import materialize, table_path
@@ -26,6 +26,7 @@ BLOCK_QUERIES = 256
 
 _TREE = "dim int, shard int, ids binary, points binary, centres binary, radii binary"
 _BLOCK = "dim int, block int, query_ids binary, queries binary, floors binary"
+_FOUND = "query_id long, vec_id long, score long, floor double"
 
 
 def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,25 +127,24 @@ def _block(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search(k: int):
-    """Search blocks of queries in trees; floors found in one tree hold for the next in the same task."""
+    """Search blocks of queries in trees.  Each tree comes before the blocks that it has to answer, so one is held at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple[int, int], np.ndarray] = {}
+        tree = here = None
         for batch in batches:
-            for row in batch.to_pylist():
-                dim, key = row["dim"], (row["dim"], row["block"])
-                floors = np.frombuffer(row["floors"]).copy()
-                if key in known:
-                    floors = np.maximum(floors, known[key])
-                query_ids = np.frombuffer(row["query_ids"], np.int64)
-                ids, radii = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["radii"])
-                tree = (ids, np.frombuffer(row["points"]).reshape(len(ids), dim),
-                        np.frombuffer(row["centres"]).reshape(len(radii), dim), radii)
-                queries = np.frombuffer(row["queries"]).reshape(len(query_ids), dim)
-                rows, names, scores = search_tree(tree, queries, query_ids, floors, k)
-                known = {key: floors}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[rows]), pa.array(names), pa.array(scores.astype(np.int64)), pa.array(floors[rows])],
-                    ["query_id", "vec_id", "score", "floor"])
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                dim = row["dim"]
+                if row["ids"] is not None:
+                    ids, radii = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["radii"])
+                    tree = (ids, np.frombuffer(row["points"]).reshape(len(ids), dim), np.frombuffer(row["centres"]).reshape(len(radii), dim), radii)
+                    here = (dim, row["shard"])
+                elif here == (dim, row["shard"]):  # else no vector of this length lies in the shard
+                    query_ids, floors = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["floors"]).copy()
+                    queries = np.frombuffer(row["queries"]).reshape(len(query_ids), dim)
+                    rows, names, scores = search_tree(tree, queries, query_ids, floors, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(query_ids[rows]), pa.array(names), pa.array(scores.astype(np.int64)), pa.array(floors[rows])],
+                        ["query_id", "vec_id", "score", "floor"])
     return run
 
 
@@ -158,7 +158,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256,
     that is not finite takes no part.  Only vectors of the same length are compared.  Ids must be distinct and not null.
     Scores are exact while they and their partial sums stay below 2**53.
 
-    Queries go in blocks against every shard.  First each block searches one shard, and
+    Queries go in blocks to every shard, and each shard is one task.  First each block searches one shard, and
     its k-th scores then serve as floors in all others.
     """
     x = F.col(vector_col)
@@ -172,18 +172,20 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256,
     trees = materialize(rows.withColumn("shard", F.pmod(spread, F.lit(shards)).cast("int")).groupBy("dim", "shard")
                         .applyInPandas(_tree, _TREE), "trees")
     asked = rows.where("asked").withColumn("block", F.pmod(spread, F.lit(blocks)).cast("int"))
-    home = F.pmod("block", F.lit(shards)) == F.col("shard")
+    home = F.pmod("block", F.lit(shards)).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: shard != home)
 
-    def search(queries: DataFrame, where) -> DataFrame:
-        packed = queries.groupBy("dim", "block").applyInPandas(_block, _BLOCK)
-        return trees.join(packed, "dim").where(where).mapInArrow(
-            _search(k), "query_id long, vec_id long, score long, floor double")
+    def search(queries: DataFrame, where: Column) -> DataFrame:
+        """Search each block of queries in the shards of the array ``where``."""
+        packed = queries.groupBy("dim", "block").applyInPandas(_block, _BLOCK).withColumn("shard", F.explode(where))
+        return (trees.unionByName(packed, allowMissingColumns=True).repartitionById(shards, F.col("shard"))
+                .sortWithinPartitions("dim", F.col("block").asc_nulls_first()).mapInArrow(_search(k), _FOUND))
 
-    first = materialize(search(asked.withColumn("floor", F.lit(float("-inf"))), home), "first-scores")
+    first = materialize(search(asked.withColumn("floor", F.lit(float("-inf"))), F.array(home)), "first-scores")
     known = first.groupBy("query_id").agg(F.max("floor").alias("floor"))
     raised = asked.join(known, F.col("id") == F.col("query_id"), "left").withColumn(
         "floor", F.coalesce("floor", F.lit(float("-inf"))))
-    found = first.union(search(raised, ~home))
+    found = first.union(search(raised, others))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import random
 import re
-import zlib
 
 import numpy as np
 import pytest
@@ -250,4 +249,4 @@ def test_empty_tables(spark, empty, tokenizer):
     assert learn_languages(empty.withColumn("lang", F.lit("x"))) == {}
     assert read_archives(write_archives(spark.createDataFrame([], "page_id long, url string, html string"))).isEmpty()
     assert top_products(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).isEmpty()
-    assert with_next(empty, ["text"]).isEmpty() and zlib.crc32(build_lexicon(empty)) == zlib.crc32(bytes(1 << 18))
+    assert with_next(empty, ["text"]).isEmpty() and build_lexicon(empty) == []
