@@ -68,6 +68,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has written in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def releases_tables(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark an operator whose stored tables are deleted once its result is stored.
 
@@ -86,8 +92,7 @@ def releases_tables(operator: Callable[..., DataFrame]) -> Callable[..., DataFra
         finally:
             _stored.reset(token)
             for path in made:
-                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+                delete_folder(spark, path)
             if outer is not None and result:
                 outer.append(result)
         return stored

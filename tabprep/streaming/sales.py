@@ -3,7 +3,8 @@
 Every job reads the sales as a file stream with the declared schema,
 records its progress in a checkpoint folder and can be stopped and resumed
 from it: the file source remembers which files each batch read, and every
-sink writes a complete, idempotent version per batch (``VersionedTable``).
+sink writes an idempotent version per batch.  The two merges rewrite only the
+hash buckets of parcels that a batch touches (``BucketedTable``).
 
 * ``latest_sale_upsert``: keeps, per parcel, every sale on its latest date.
   Each batch is first reduced to its own latest sales per parcel; only the
@@ -33,7 +34,7 @@ from tabprep.plans.acquisition import ACQUIRED_COLUMNS, attach_sales
 from tabprep.plans.constants import SALE_CUTOFF
 from tabprep.plans.features import county
 from tabprep.sources.tables import PREDICTIONS
-from tabprep.streaming.tables import VersionedTable
+from tabprep.streaming.tables import BucketedTable, VersionedTable
 
 SALE_COLUMNS = [f.name for f in PREDICTIONS.fields]
 
@@ -46,6 +47,8 @@ class StreamRun:
     checkpoint: str
     target: str
     max_files_per_trigger: int | None = None
+    #: Hash buckets of a new merge target.  A batch rewrites whole buckets, so large targets need more.
+    buckets: int = 32
 
 
 def read_sales_stream(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -84,12 +87,18 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.select(*SALE_COLUMNS).unionByName(merged)
 
 
+def _dated(batch: DataFrame) -> DataFrame:
+    """Sales that can enter a latest-sales table."""
+    return batch.where(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull())
+
+
 def latest_sale_upsert(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Run the upsert stream to the end of the available input; return the table."""
-    target = VersionedTable(spark, run.target, PREDICTIONS)
+    target = BucketedTable(spark, run.target, PREDICTIONS, "parcelid", run.buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target.write(merge_latest(target.before(batch_id), batch), batch_id)
+        touched = target.touched(_dated(batch))
+        target.write(merge_latest(target.before(batch_id, touched), batch), batch_id, touched)
 
     _run(read_sales_stream(spark, run), run, handle)
     return target.current()
@@ -103,21 +112,19 @@ def acquired_merge(spark: SparkSession, run: StreamRun, tables: dict[str, DataFr
 
     ``tables`` holds the static parcel roll and the seven code tables.
     """
-    state = VersionedTable(spark, f"{run.target}/latest_sales", PREDICTIONS)
+    state = BucketedTable(spark, f"{run.target}/latest_sales", PREDICTIONS, "parcelid", run.buckets)
     probe = attach_sales(tables, _acquired_sales(spark.createDataFrame([], PREDICTIONS), cutoff))
     acquired_schema = probe.select(*ACQUIRED_COLUMNS).schema
-    target = VersionedTable(spark, f"{run.target}/acquired", acquired_schema)
+    target = BucketedTable(spark, f"{run.target}/acquired", acquired_schema, "parcelid", state.buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = merge_latest(state.before(batch_id), batch)
-        state.write(latest, batch_id)
-        latest = state.read(batch_id)
-        touched = (batch.where(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull())
-                   .select("parcelid").distinct())
-        fresh = attach_sales(tables, _acquired_sales(latest.join(touched, "parcelid", "left_semi"),
-                                                     cutoff))
-        kept = target.before(batch_id).join(touched, "parcelid", "left_anti")
-        target.write(kept.unionByName(fresh.select(*ACQUIRED_COLUMNS)), batch_id)
+        parcels = _dated(batch).select("parcelid").distinct()
+        touched = state.touched(parcels)
+        state.write(merge_latest(state.before(batch_id, touched), batch), batch_id, touched)
+        latest = state.read(batch_id, touched).join(parcels, "parcelid", "left_semi")
+        fresh = attach_sales(tables, _acquired_sales(latest, cutoff))
+        kept = target.before(batch_id, touched).join(parcels, "parcelid", "left_anti")
+        target.write(kept.unionByName(fresh.select(*ACQUIRED_COLUMNS)), batch_id, touched)
 
     _run(read_sales_stream(spark, run), run, handle)
     return target.current()
