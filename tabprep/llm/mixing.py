@@ -40,17 +40,21 @@ def _tilts(sized: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
     words = materialize(sized.where("size > 0").groupBy("source", "base").agg(F.sum("size").alias("words")), "words")
     free = F.col("base") * F.exp("tilt")
     gap, close = F.col("target") - F.col("taken"), F.col("target") * 1e-7
-    # Steps are damped, as the curve bends where rates reach the cap.
+    # The curve bends where rates reach the cap.  So steps are damped, and one that leaves the range between
+    # the nearest tilts known to be too low and too high goes to its middle instead.
     step = F.when(F.col("slope") > 0, F.greatest(F.lit(-2.0), F.least(F.lit(2.0), gap / F.col("slope")))).otherwise(2.0 * F.signum(gap))
-    now = sources.withColumn("tilt", F.lit(0.0))
+    low, high = F.when(gap > 0, F.col("tilt")).otherwise(F.col("low")), F.when(gap < 0, F.col("tilt")).otherwise(F.col("high"))
+    there = F.col("tilt") + step
+    following = F.when((there > low) & (there < high), there).otherwise((low + high) / 2)
+    now = sources.withColumns({"tilt": F.lit(0.0), "low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
     for _ in range(100):
         taken = (words.join(now.select("name", "tilt"), F.col("source").eqNullSafe(F.col("name")))
                  .groupBy("name").agg(F.sum(F.col("words") * F.least(free, F.lit(cap))).alias("taken"),
                                       F.sum(F.when(free < cap, F.col("words") * free).otherwise(0.0)).alias("slope"))
                  .withColumnRenamed("name", "met"))
         now = materialize(now.join(taken, F.col("name").eqNullSafe(F.col("met"))).select(
-            *sources.columns, F.when(F.abs(gap) > close, F.col("tilt") + step).otherwise(F.col("tilt")).alias("tilt"),
-            (F.abs(gap) > close).alias("open")), "tilts")
+            *sources.columns, F.when(F.abs(gap) > close, following).otherwise(F.col("tilt")).alias("tilt"),
+            low.alias("low"), high.alias("high"), (F.abs(gap) > close).alias("open")), "tilts")
         if now.where("open").isEmpty():
             return now.drop("open")
         now = now.drop("open")

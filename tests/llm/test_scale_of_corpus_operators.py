@@ -48,6 +48,12 @@ def test_base_rates_hold_within_a_source_and_reruns_agree(spark):
     assert {r.doc_id: r.copies for r in again.collect()} == copies
 
 
+def test_a_target_just_below_the_cap_is_met(spark):
+    rows = [(k, "a" if k < 100 else "b", "w " * 10) for k in range(580)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1, 1)).collect()
+    assert sum(r.taken for r in mix if r.doc_id < 100) == sum(r.taken for r in mix if r.doc_id >= 100) == 2900
+
+
 def test_lexicon_holds_exactly_the_terms_in_the_band(spark):
     rng = random.Random(2)
     texts = [" ".join(f"t{int(rng.paretovariate(0.6))}" for _ in range(60)) for _ in range(300)]
