@@ -62,10 +62,13 @@ def acquired_columns(spark: SparkSession, base: str, *columns: str) -> DataFrame
     return acquisition_plan(read_tables(spark, base)).select(*columns)
 
 
-def attach_sales(tables: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
+def attach_sales(tables: dict[str, DataFrame], sales: DataFrame, parcels: DataFrame | None = None) -> DataFrame:
     """Residential parcels joined to ``sales`` (parcelid, sale_id, logerror,
-    transactiondate, max_transactiondate) with the seven descriptions."""
-    parcels = residential(tables["parcel_properties"], tables["propertylandusetype"])
+    transactiondate, max_transactiondate) with the seven descriptions.
+
+    ``parcels`` is the result of ``residential`` if the caller has it already."""
+    if parcels is None:
+        parcels = residential(tables["parcel_properties"], tables["propertylandusetype"])
     df = parcels.join(sales, "parcelid", "inner")
     for name, (key, _) in LOOKUPS.items():
         if name == "propertylandusetype":

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.operators.relational import latest_per_key
-from tabprep.plans.acquisition import ACQUIRED_COLUMNS, attach_sales
+from tabprep.plans.acquisition import ACQUIRED_COLUMNS, attach_sales, residential
 from tabprep.plans.constants import SALE_CUTOFF
 from tabprep.plans.features import county
 from tabprep.sources.tables import PREDICTIONS
@@ -110,8 +110,12 @@ def acquired_merge(spark: SparkSession, run: StreamRun, tables: dict[str, DataFr
                    cutoff=SALE_CUTOFF) -> DataFrame:
     """Keep the acquired table current as sales stream in; return it.
 
-    ``tables`` holds the static parcel roll and the seven code tables.
+    ``tables`` holds the static parcel roll and the seven code tables.  The
+    residential parcels are dealt out by parcel once and kept for the run, so a
+    batch moves its sales to them and not the roll to its sales.
     """
+    roll = residential(tables["parcel_properties"], tables["propertylandusetype"]).repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "parcelid").persist()
     state = BucketedTable(spark, f"{run.target}/latest_sales", PREDICTIONS, "parcelid", run.buckets)
     probe = attach_sales(tables, _acquired_sales(spark.createDataFrame([], PREDICTIONS), cutoff))
     acquired_schema = probe.select(*ACQUIRED_COLUMNS).schema
@@ -122,11 +126,14 @@ def acquired_merge(spark: SparkSession, run: StreamRun, tables: dict[str, DataFr
         touched = state.touched(parcels)
         state.write(merge_latest(state.before(batch_id, touched), batch), batch_id, touched)
         latest = state.read(batch_id, touched).join(parcels, "parcelid", "left_semi")
-        fresh = attach_sales(tables, _acquired_sales(latest, cutoff))
+        fresh = attach_sales(tables, _acquired_sales(latest, cutoff), roll)
         kept = target.before(batch_id, touched).join(parcels, "parcelid", "left_anti")
         target.write(kept.unionByName(fresh.select(*ACQUIRED_COLUMNS)), batch_id, touched)
 
-    _run(read_sales_stream(spark, run), run, handle)
+    try:
+        _run(read_sales_stream(spark, run), run, handle)
+    finally:
+        roll.unpersist()
     return target.current()
 
 

@@ -76,3 +76,20 @@ def test_streams_resume_as_if_never_stopped(spark, scratch, name):
     assert stopped == run("whole", [sales]) and stopped
     if name == "acquired_merge":
         assert len(stopped) == acquisition_plan(tables).count()
+
+
+def test_the_parcel_roll_is_read_once_for_all_batches(spark, scratch):
+    base = sf("odd")
+    tables, read = read_tables(spark, base), spark.sparkContext.accumulator(0)
+    roll = tables["parcel_properties"]
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    where = streams.StreamRun(*(os.path.join(scratch, k) for k in ("landing", "progress", "target")), max_files_per_trigger=1, buckets=4)
+    read_table(spark, base, "parcel_predictions").repartition(3, "id").write.parquet(where.source)
+    out = streams.acquired_merge(spark, where, tables | {"parcel_properties": roll.mapInArrow(counted, roll.schema)})
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, acquisition_plan(tables).select(*out.columns).collect()))
+    assert read.value == roll.count()
