@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
 from tabprep.llm.set_links import least_common, links_between_groups, set_key, sets_of_shingles
-from tabprep.llm.words import shingle_sets
+from tabprep.llm.words import few_rows, shingle_sets
 from tabprep.session import materialize, releases_tables, table_path
 
 #: A set's share of shingles, beyond the shortest prefix, that the first screen reads.
@@ -29,7 +29,7 @@ BROADCAST_IDS = 1_000_000
 def _heads(width: int, percent: int):
     """Per document: its set's size, a 128-bit key of the set, and the set's first shingles by hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sizes, keys, heads = [], [], []
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
-from tabprep.llm.words import mix, shingle_sets
+from tabprep.llm.words import few_rows, mix, shingle_sets
 from tabprep.session import materialize, releases_tables
 
 #: Shingles that a block of sets holds on average when pairs are verified block against block.
@@ -31,7 +31,7 @@ def set_key(shingles: np.ndarray) -> tuple[int, int]:
 def sets_of_shingles(width: int):
     """Per document: its set of shingles in ascending order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [found.view(np.int64) for found in shingle_sets(batch.column(1), width)]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes hashed at a time, which bounds the working memory (a longer single text is taken alone).
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
+#: Rows of a batch whose results are held at a time.
+BATCH_ROWS = 1000
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
@@ -47,6 +49,13 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return have
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most BATCH_ROWS."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(first, BATCH_ROWS)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and the n + 1 offsets that divide them; a null is an empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ import tabprep.llm.language as language
 import tabprep.llm.top_k as top_k
 from tabprep.llm.fingerprints import build_lexicon, codes, term_hashes, with_next
 from tabprep.llm.mixing import capped_shares, mix_sources, source_mix
+from tabprep.llm.ngram_join import _heads
+from tabprep.llm.set_links import sets_of_shingles
 
 
 def test_sources_come_within_one_percent_of_their_targets(spark):
@@ -93,3 +96,12 @@ def test_text_vectors_in_parts_are_the_same(monkeypatch):
     whole = language.text_vectors(texts)
     monkeypatch.setattr(language, "CELLS", 3000)
     assert (language.text_vectors(texts) == whole).all()
+
+
+@pytest.mark.parametrize("sets", [_heads(5, 80), sets_of_shingles(5)])
+def test_sets_of_a_large_batch_are_held_in_parts(sets):
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2500)), "text": [f"a b c d {k}" if k % 7 else None for k in range(2500)]})
+    parts = list(sets(iter([batch])))
+    assert [part.num_rows for part in parts] == [1000, 1000, 500]
+    alone = [next(sets(iter([batch.slice(k, 1)]))) for k in range(995, 1005)]
+    assert pa.Table.from_batches(parts).slice(995, 10).to_pylist() == pa.Table.from_batches(alone).to_pylist()
