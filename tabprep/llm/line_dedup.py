@@ -7,15 +7,19 @@ connected group stays.  Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
 from tabprep.session import materialize, releases_tables, table_path
 
-#: Bands of hashes and hashes in a band.  Lines of similarity s meet in a band with probability
-#: 1 - (1 - s**3)**8: 0.997 at 0.8 and over 0.999 at 0.9.
-BANDS, BAND_HASHES = 8, 3
+#: Least hashes that stand for a line.
+HASHES = 24
+#: Bands of four hashes: runs, and columns and diagonals of four rows of six.  Lines of similarity s meet in one with a probability of 0.997 at 0.8 and over 0.9995 at 0.85.
+BANDS = ([[4 * b + k for k in range(4)] for b in range(6)]
+         + [[6 * k + (b + step * k) % 6 for k in range(4)] for step in (0, 5) for b in range(6)])
+#: Hashes of this many bits are cut from one of 64 bits.
+HASH_BITS = 21
 #: Four bits of each hash are kept, and candidates differ in those of this many hashes at most: over 0.999 of the pairs of
 #: similarity 0.8 that meet in a band do, and one in fourteen at 0.3.
 MOST_DIFFERENT = 10
@@ -40,7 +44,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line that isn't blank: doc_id, its number from 0, text and hash."""
     # The outer form, as an inner one would split the text twice to drop empty arrays first.
     return (docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-            .where(F.col("line").rlike(r"\S")).withColumn("line_hash", F.xxhash64("line")))
+            .where(F.ltrim("line", F.lit(" \t\n\x0b\f\r")) != "").withColumn("line_hash", F.xxhash64("line")))
 
 
 def _starts(data: Column) -> Column:
@@ -54,25 +58,28 @@ def _shingle(data: Column, start: Column) -> Column:
 
 def _shingles(line: Column) -> Column:
     """Distinct hashes of a line's shingles."""
-    data = line.cast("binary")
-    return F.array_distinct(F.transform(_starts(data), lambda k: _shingle(data, k)))
+    # A lambda binds the line's bytes once, so they aren't copied anew for every shingle.
+    return F.array_distinct(F.flatten(F.transform(F.array(line.cast("binary")), lambda data: F.transform(
+        _starts(data), lambda k: _shingle(data, k)))))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """Band keys and a few bits of each hash for every distinct line, from all its shingles."""
-    count = BANDS * BAND_HASHES
-    data = F.col("data")
+    data, lanes = F.col("data"), 64 // HASH_BITS
+    hashes = [F.xxhash64("h", F.lit(k)).alias(f"x{k}") for k in range(HASHES // lanes)]
     # Rows, not arrays, as only these run as generated code.
     least = (lines.select("line_hash", F.col("line").cast("binary").alias("data"))
              .select("line_hash", "data", F.explode_outer(_starts(data)).alias("start"))
-             .select("line_hash", _shingle(data, F.col("start")).alias("h"))
-             .groupBy("line_hash").agg(*[F.min(F.hash("h", F.lit(k))).alias(f"m{k}") for k in range(count)]))
-    keys = [F.xxhash64(F.lit(b), *[f"m{b * BAND_HASHES + k}" for k in range(BAND_HASHES)]) for b in range(BANDS)]
+             .select("line_hash", _shingle(data, F.col("start")).alias("h")).select("line_hash", *hashes)
+             .groupBy("line_hash").agg(*[
+                 F.min(F.shiftrightunsigned(f"x{k // lanes}", HASH_BITS * (k % lanes)).bitwiseAND((1 << HASH_BITS) - 1)).alias(f"m{k}")
+                 for k in range(HASHES)]))
+    keys = [F.xxhash64(F.lit(b), *[f"m{k}" for k in band]) for b, band in enumerate(BANDS)]
 
     def planes(first: int) -> Column:
         """Bit ``first`` of every hash, and above them the next bit of every hash."""
-        return sum((F.shiftleft(F.shiftright(F.col(f"m{k}"), first + j).bitwiseAND(1).cast("long"), j * count + k)
-                    for k in range(count) for j in range(2)), F.lit(0).cast("long"))
+        return sum((F.shiftleft(F.shiftright(F.col(f"m{k}"), first + j).bitwiseAND(1), j * HASHES + k)
+                    for k in range(HASHES) for j in range(2)), F.lit(0).cast("long"))
 
     return least.select("line_hash", F.struct(planes(0).alias("low"), planes(2).alias("high")).alias("bits"), F.array(*keys).alias("keys"))
 
@@ -86,37 +93,36 @@ def _alike(p: Column, q: Column, percent: int) -> Column:
 
 def _few_differ(p: Column, q: Column) -> Column:
     """Whether two signatures' bits differ for few hashes."""
-    count = BANDS * BAND_HASHES
     low, high = (p[part].bitwiseXOR(q[part]) for part in ("low", "high"))
     either = low.bitwiseOR(high)
-    return F.bit_count(either.bitwiseOR(F.shiftright(either, count)).bitwiseAND((1 << count) - 1)) <= MOST_DIFFERENT
+    return F.bit_count(either.bitwiseOR(F.shiftright(either, HASHES)).bitwiseAND((1 << HASHES) - 1)) <= MOST_DIFFERENT
 
 
-def _links_of_blocks(x: Column, y: Column, percent: int) -> Column:
-    """Links between similar lines of blocks x and y that lie in different groups, as few as join these groups.
+def _members(block: str) -> Column:
+    """A block's lines with their shingles, as rows of one array each, which bind the shingles once for all pairs."""
+    return F.explode(F.array(F.transform(block, lambda m: F.struct(
+        m["line_hash"].alias("id"), m["bits"].alias("bits"), m["grp"].alias("grp"), m["keys"].alias("keys"), _shingles(m["line"]).alias("shingles"))))).alias(block)
 
-    Every line of x meets every line of y.  ``names`` holds the present group of each line, so
-    lines that a former link has joined aren't compared again, and a link costs no other pair.
-    """
-    def members(block: Column, before: Column) -> Column:
-        return F.transform(block, lambda m, k: F.struct(
-            m["line_hash"].alias("id"), m["bits"].alias("bits"), (k + before).alias("at"), _shingles(m["line"]).alias("shingles")))
 
-    def compare(state: Column, p: Column, q: Column) -> Column:
-        old, new = F.get(state["names"], q["at"]), F.get(state["names"], p["at"])
-        joined = F.struct(F.transform(state["names"], lambda name: F.when(name == old, new).otherwise(name)).alias("names"),
-                          F.concat(state["links"], F.array(F.struct(p["id"].alias("a"), q["id"].alias("b")))).alias("links"))
-        return F.when((old != new) & _few_differ(p["bits"], q["bits"]) & _alike(p["shingles"], q["shingles"], percent),
-                      joined).otherwise(state)
+def _links_of_blocks(blocks: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar lines of different groups, one of block x and one of block y in the same row.
 
-    def links(both: Column) -> Column:
-        start = F.struct(both["names"].alias("names"), F.array().cast("array<struct<a:bigint,b:bigint>>").alias("links"))
-        return F.aggregate(both["x"], start, lambda state, p: F.aggregate(both["y"], state, lambda now, q: compare(now, p, q)))["links"]
+    Column ``same`` tells whether x and y are one block, whose pairs are then compared in one order only.  Lines that share
+    several band keys are compared in the first of these.  If one of them has the smallest or largest hash there, they were compared before.
+    """
+    pairs = blocks.select("key", F.explode("x").alias("p"), "y", "same").select("key", "p", F.explode("y").alias("q"), "same")
+    p, q = F.col("p"), F.col("q")
+    return (pairs.where((p["grp"] != q["grp"]) & (~F.col("same") | (p["id"] < q["id"])) & _few_differ(p["bits"], q["bits"])
+                        & (F.get(F.array_intersect(p["keys"], q["keys"]), F.lit(0)) == F.col("key")) & _alike(p["shingles"], q["shingles"], percent))
+            .select(p["id"].alias("a"), q["id"].alias("b")))
 
-    # A lambda binds the shingles once, so they aren't computed anew for every line.
-    both = F.struct(members(x, F.lit(0)).alias("x"), members(y, F.size(x)).alias("y"),
-                    F.transform(F.concat(x, y), lambda m: m["grp"]).alias("names"))
-    return F.flatten(F.transform(F.array(both), links))
+
+def _with_partner(lines: DataFrame, differ: str) -> DataFrame:
+    """Lines (key, line) that have another one in their key with like bits and another value of the field ``differ``."""
+    together = lines.groupBy("key").agg(F.collect_list("line").alias("all"))
+    partner = F.transform(F.array("all"), lambda all_: F.filter(all_, lambda p: F.exists(
+        all_, lambda q: (p[differ] != q[differ]) & _few_differ(p["bits"], q["bits"]))))
+    return together.select("key", F.explode(F.flatten(partner)).alias("line"))
 
 
 def _crowded(met: DataFrame, bits: DataFrame) -> DataFrame:
@@ -125,11 +131,9 @@ def _crowded(met: DataFrame, bits: DataFrame) -> DataFrame:
     In keys of few lines, those whose bits are unlike all others' are left out before any text is read.
     """
     inner = met.where("n > 3 and line_hash <> low and line_hash <> high").select("key", "line_hash", "n").join(bits, "line_hash")
-    few = inner.where(F.col("n") <= FEW_LINES).groupBy("key").agg(F.collect_list(F.struct("line_hash", "bits")).alias("all"))
-    partner = F.transform(F.array("all"), lambda all_: F.filter(all_, lambda p: F.exists(
-        all_, lambda q: (p["line_hash"] != q["line_hash"]) & _few_differ(p["bits"], q["bits"]))))
-    return (few.select("key", F.explode(F.flatten(partner)).alias("line")).select("key", "line.line_hash", "line.bits")
-            .union(inner.where(F.col("n") > FEW_LINES).select("key", "line_hash", "bits")))
+    few = inner.where(F.col("n") <= FEW_LINES).select("key", F.struct("line_hash", "bits").alias("line"))
+    return (_with_partner(few, "line_hash").select("key", "line.line_hash", "line.bits", F.lit(True).alias("few"))
+            .union(inner.where(F.col("n") > FEW_LINES).select("key", "line_hash", "bits", F.lit(False))))
 
 
 def _remaining_links(crowded: DataFrame, texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -139,18 +143,21 @@ def _remaining_links(crowded: DataFrame, texts: DataFrame, groups: DataFrame, pe
     meet once.  Rows grow with the number of blocks and not of pairs of lines.
     """
     marked = crowded.join(groups, F.col("line_hash") == F.col("node"), "left").select(
-        "key", "line_hash", "bits", F.coalesce("component", "line_hash").alias("grp"))
-    mixed = marked.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high").select("key")
-    members = materialize(marked.join(mixed, "key").join(texts, "line_hash"), "members")
+        "key", "few", F.struct("line_hash", "bits", F.coalesce("component", "line_hash").alias("grp")).alias("line"))
+    many = marked.where("not few")
+    mixed = many.groupBy("key").agg(F.min("line.grp").alias("low"), F.max("line.grp").alias("high")).where("low <> high").select("key")
+    apart = _with_partner(marked.where("few"), "grp").union(many.join(mixed, "key").select("key", "line"))
+    members = materialize(apart.select("key", "line.*").join(texts, "line_hash"), "members")
     parts = materialize(members.groupBy("key").agg(
         F.ceil(F.sum(F.octet_length("line") + LINE_WEIGHT) / BLOCK_WEIGHT).alias("parts")), "parts")
     blocks = materialize(
         members.join(parts, "key").groupBy("key", F.pmod(F.xxhash64("line_hash"), F.col("parts")).alias("part"))
-        .agg(F.collect_list(F.struct("line_hash", "bits", "grp", "line")).alias("x")), "blocks")
-    meetings = (parts.select("key", "parts", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-                .select("key", "part", F.explode(F.sequence("part", F.col("parts") - 1)).alias("part2")))
-    return (meetings.join(blocks, ["key", "part"]).join(blocks.toDF("key", "part2", "y"), ["key", "part2"])
-            .select(F.explode(_links_of_blocks(F.col("x"), F.col("y"), percent)).alias("link")).select("link.a", "link.b"))
+        .agg(F.collect_list(F.struct("line_hash", "bits", "grp", "keys", "line")).alias("x")), "blocks")
+    meetings = (parts.where("parts > 1").select("key", "parts", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 2)).alias("part"))
+                .select("key", "part", F.explode(F.sequence(F.col("part") + 1, F.col("parts") - 1)).alias("part2")))
+    others = meetings.join(blocks, ["key", "part"]).join(blocks.toDF("key", "part2", "y"), ["key", "part2"])
+    return (_links_of_blocks(blocks.select("key", _members("x")).select("key", "x", F.col("x").alias("y"), F.lit(True).alias("same")), percent)
+            .union(_links_of_blocks(others.select("key", _members("x"), "y").select("key", "x", _members("y"), F.lit(False).alias("same")), percent)))
 
 
 @releases_tables
@@ -163,9 +170,9 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """
     signatures = materialize(_signatures(lines), "signatures")
     bands = signatures.select("line_hash", F.explode("keys").alias("key"))
-    ends = (bands.groupBy("key").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.count(F.lit(1)).alias("n"))
-            .where("low <> high"))
-    met = materialize(bands.join(ends, "key"), "met")
+    same = Window.partitionBy("key")
+    met = materialize(bands.select("*", F.min("line_hash").over(same).alias("low"), F.max("line_hash").over(same).alias("high"),
+                                   F.count(F.lit(1)).over(same).alias("n")).where("low <> high"), "met")
     bits = signatures.select("line_hash", "bits")
     pairs = (met.select("line_hash", F.explode(F.array("low", "high")).alias("other"))
              .where("line_hash <> other").select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
@@ -175,8 +182,10 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
         .where(_few_differ(F.col("bits_a"), F.col("bits_b"))).select("a", "b"), "pairs")
     crowded = materialize(_crowded(met, bits), "crowded")
     wanted = materialize(likely.select("a").union(likely.select("b")).union(crowded.select("line_hash")).distinct().toDF("line_hash"), "wanted")
-    texts = materialize(lines.join(_side(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line")), "lines")
-    compared = likely.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    texts = materialize(lines.join(_side(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line"))
+                        .join(signatures.select("line_hash", "keys"), "line_hash"), "lines")
+    text = texts.select("line_hash", "line")
+    compared = likely.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
     links = (compared.select("a", "b", F.array(F.struct(_shingles(F.col("x")).alias("p"), _shingles(F.col("y")).alias("q"))).alias("both"))
              .where(F.exists("both", lambda s: _alike(s["p"], s["q"], percent))).select("a", "b"))
     groups = connected_components(links)

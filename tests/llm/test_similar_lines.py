@@ -64,6 +64,16 @@ def test_equals_all_pairs(spark, monkeypatch, block_weight):
     assert {r.doc_id: r.text for r in got.collect()} == _kept(docs)
 
 
+def test_few_unrelated_lines_share_a_band_key(spark):
+    """Made-up lines of few syllables have many shingles in common; pairs that share a key are compared, so these must be few."""
+    rng = random.Random(8)
+    parts = ["".join(rng.choice("abcdefghij") for _ in range(3)) for _ in range(30)]
+    rows = [(k, "".join(rng.choice(parts) for _ in range(80))) for k in range(1500)]
+    keys = line_dedup._signatures(spark.createDataFrame(rows, "line_hash long, line string")).selectExpr("explode(keys) AS key")
+    pairs = keys.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert pairs < 300
+
+
 def test_pipeline_leaves_only_its_result(spark):
     folder = checkpoint_root(spark).removeprefix("file:")
     before = set(glob.glob(f"{folder}/*"))
