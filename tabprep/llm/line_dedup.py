@@ -25,10 +25,15 @@ HASH_BITS = 21
 MOST_DIFFERENT = 10
 #: Bytes in a shingle.
 SHINGLE = 5
-#: Weight of a block of lines on average when they are compared block against block: each line's bytes and LINE_WEIGHT.
-BLOCK_WEIGHT, LINE_WEIGHT = 200_000, 400
-#: Lines of a band key that are gathered in one row at most.
-FEW_LINES = 500
+#: Band keys of more lines than this are crowded: their lines are compared with two others there, and meet again by longer bands.
+CROWD = 40
+#: Rows and columns of the least hashes of lines in crowded keys, and the steps of the diagonals that are their bands, one hash of each row.
+#: Lines of similarity 0.8 meet in one of the 49 bands with a probability of 0.998.
+GRID, STEPS = 7, 7
+#: Numbers of 64 bits in a line's parities of shingles.
+PARITIES = 16
+#: Pairs of lines of one key that are compared in one task, on average.
+BLOCK_WEIGHT = 200_000
 #: Rows broadcast at most; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 #: Documents that lose lines are broadcast if they are this few and lose this many lines at most (about 24 MB).
@@ -63,25 +68,45 @@ def _shingles(line: Column) -> Column:
         _starts(data), lambda k: _shingle(data, k)))))
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """Band keys and a few bits of each hash for every distinct line, from all its shingles."""
+def _least_hashes(lines: DataFrame, count: int) -> DataFrame:
+    """The least of each of ``count`` hashes, m0 and on, over all shingles of every distinct line."""
     data, lanes = F.col("data"), 64 // HASH_BITS
-    hashes = [F.xxhash64("h", F.lit(k)).alias(f"x{k}") for k in range(HASHES // lanes)]
+    hashes = [F.xxhash64("h", F.lit(k)).alias(f"x{k}") for k in range(-(-count // lanes))]
     # Rows, not arrays, as only these run as generated code.
-    least = (lines.select("line_hash", F.col("line").cast("binary").alias("data"))
-             .select("line_hash", "data", F.explode_outer(_starts(data)).alias("start"))
-             .select("line_hash", _shingle(data, F.col("start")).alias("h")).select("line_hash", *hashes)
-             .groupBy("line_hash").agg(*[
-                 F.min(F.shiftrightunsigned(f"x{k // lanes}", HASH_BITS * (k % lanes)).bitwiseAND((1 << HASH_BITS) - 1)).alias(f"m{k}")
-                 for k in range(HASHES)]))
-    keys = [F.xxhash64(F.lit(b), *[f"m{k}" for k in band]) for b, band in enumerate(BANDS)]
+    return (lines.select("line_hash", F.col("line").cast("binary").alias("data"))
+            .select("line_hash", "data", F.explode_outer(_starts(data)).alias("start"))
+            .select("line_hash", _shingle(data, F.col("start")).alias("h")).select("line_hash", *hashes)
+            .groupBy("line_hash").agg(*[
+                F.min(F.shiftrightunsigned(f"x{k // lanes}", HASH_BITS * (k % lanes)).bitwiseAND((1 << HASH_BITS) - 1)).cast("int").alias(f"m{k}")
+                for k in range(count)]))
+
+
+def _long_keys(lines: DataFrame) -> DataFrame:
+    """Keys of the longer bands for every distinct line: (line_hash, key)."""
+    keys = [F.xxhash64(F.lit(f"{step} {b}"), *[f"m{GRID * k + (b + step * k) % GRID}" for k in range(GRID)])
+            for step in range(STEPS) for b in range(GRID)]
+    return _least_hashes(lines, GRID * GRID).select("line_hash", F.explode(F.array(*keys)).alias("key"))
+
 
+def _with_bits(least: DataFrame) -> DataFrame:
+    """The least hashes of lines, and a few bits of each as one column."""
     def planes(first: int) -> Column:
         """Bit ``first`` of every hash, and above them the next bit of every hash."""
-        return sum((F.shiftleft(F.shiftright(F.col(f"m{k}"), first + j).bitwiseAND(1), j * HASHES + k)
+        return sum((F.shiftleft(F.shiftright(F.col(f"m{k}"), first + j).bitwiseAND(1).cast("long"), j * HASHES + k)
                     for k in range(HASHES) for j in range(2)), F.lit(0).cast("long"))
 
-    return least.select("line_hash", F.struct(planes(0).alias("low"), planes(2).alias("high")).alias("bits"), F.array(*keys).alias("keys"))
+    return least.select("*", F.struct(planes(0).alias("low"), planes(2).alias("high")).alias("bits"))
+
+
+def _with_keys(least: DataFrame) -> DataFrame:
+    """Band keys and bits of lines from their least hashes."""
+    keys = [F.xxhash64(F.lit(b), *[f"m{k}" for k in band]) for b, band in enumerate(BANDS)]
+    return least.select("line_hash", "bits", F.array(*keys).alias("keys"))
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Band keys and a few bits of each hash for every distinct line, from all its shingles."""
+    return _with_keys(_with_bits(_least_hashes(lines, HASHES)))
 
 
 def _alike(p: Column, q: Column, percent: int) -> Column:
@@ -91,106 +116,124 @@ def _alike(p: Column, q: Column, percent: int) -> Column:
             & ((100 + percent) * F.size(F.array_intersect(p, q)) >= percent * (n + m)))
 
 
-def _few_differ(p: Column, q: Column) -> Column:
-    """Whether two signatures' bits differ for few hashes."""
+def _differing(p: Column, q: Column) -> Column:
+    """For how many hashes two signatures' bits differ."""
     low, high = (p[part].bitwiseXOR(q[part]) for part in ("low", "high"))
     either = low.bitwiseOR(high)
-    return F.bit_count(either.bitwiseOR(F.shiftright(either, HASHES)).bitwiseAND((1 << HASHES) - 1)) <= MOST_DIFFERENT
+    return F.bit_count(either.bitwiseOR(F.shiftright(either, HASHES)).bitwiseAND((1 << HASHES) - 1))
+
+
+def _likely(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b, differ), the smaller hash first, of those (p, q) whose signatures differ little.  Both have line_hash and bits."""
+    p, q = F.col("p"), F.col("q")
+    return (pairs.where(_differing(p["bits"], q["bits"]) <= MOST_DIFFERENT)
+            .select(F.least(p["line_hash"], q["line_hash"]).alias("a"), F.greatest(p["line_hash"], q["line_hash"]).alias("b"),
+                    _differing(p["bits"], q["bits"]).alias("differ")).distinct())
 
 
-def _members(block: str) -> Column:
-    """A block's lines with their shingles, as rows of one array each, which bind the shingles once for all pairs."""
-    return F.explode(F.array(F.transform(block, lambda m: F.struct(
-        m["line_hash"].alias("id"), m["bits"].alias("bits"), m["grp"].alias("grp"), m["keys"].alias("keys"), _shingles(m["line"]).alias("shingles"))))).alias(block)
+def _parities(lines: DataFrame) -> DataFrame:
+    """For every distinct line: the number of distinct shingles, and for each of 64 * PARITIES bins whether it holds an odd number of them."""
+    data = F.col("data")
+    shingles = (lines.select("line_hash", F.col("line").cast("binary").alias("data"))
+                .select("line_hash", "data", F.explode_outer(_starts(data)).alias("start"))
+                .select("line_hash", _shingle(data, F.col("start")).alias("h")).distinct())
+    odd = [F.expr(f"bit_xor(if((shiftrightunsigned(h, 6) & {PARITIES - 1}) = {k}, shiftleft(1L, cast(h & 63 AS int)), 0L))") for k in range(PARITIES)]
+    return shingles.groupBy("line_hash").agg(F.count(F.lit(1)).alias("size"), *[o.alias(f"odd{k}") for k, o in enumerate(odd)]).select(
+        "line_hash", F.struct("size", *[f"odd{k}" for k in range(PARITIES)]).alias("sketch"))
 
 
-def _links_of_blocks(blocks: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between similar lines of different groups, one of block x and one of block y in the same row.
+def _not_too_different(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those whose parities rule out a similarity of ``percent``.
 
-    Column ``same`` tells whether x and y are one block, whose pairs are then compared in one order only.  Lines that share
-    several band keys are compared in the first of these.  If one of them has the smallest or largest hash there, they were compared before.
+    Two sets differ in at least as many shingles as bins have another parity, so no similar pair is lost.
     """
-    pairs = blocks.select("key", F.explode("x").alias("p"), "y", "same").select("key", "p", F.explode("y").alias("q"), "same")
-    p, q = F.col("p"), F.col("q")
-    return (pairs.where((p["grp"] != q["grp"]) & (~F.col("same") | (p["id"] < q["id"])) & _few_differ(p["bits"], q["bits"])
-                        & (F.get(F.array_intersect(p["keys"], q["keys"]), F.lit(0)) == F.col("key")) & _alike(p["shingles"], q["shingles"], percent))
-            .select(p["id"].alias("a"), q["id"].alias("b")))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
+    sketches = materialize(_parities(lines.join(wanted, "line_hash", "left_semi")), "parities")
+    x, y = F.col("x"), F.col("y")
+    differ = sum((F.bit_count(x[f"odd{k}"].bitwiseXOR(y[f"odd{k}"])) for k in range(PARITIES)), F.lit(0))
+    return (pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+            .where((100 + percent) * differ <= (100 - percent) * (x["size"] + y["size"])).select(*pairs.columns))
+
 
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets of shingles are similar."""
+    compared = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    return (compared.select("a", "b", F.array(F.struct(_shingles(F.col("x")).alias("p"), _shingles(F.col("y")).alias("q"))).alias("both"))
+            .where(F.exists("both", lambda s: _alike(s["p"], s["q"], percent))).select("a", "b"))
 
-def _with_partner(lines: DataFrame, differ: str) -> DataFrame:
-    """Lines (key, line) that have another one in their key with like bits and another value of the field ``differ``."""
-    together = lines.groupBy("key").agg(F.collect_list("line").alias("all"))
-    partner = F.transform(F.array("all"), lambda all_: F.filter(all_, lambda p: F.exists(
-        all_, lambda q: (p[differ] != q[differ]) & _few_differ(p["bits"], q["bits"]))))
-    return together.select("key", F.explode(F.flatten(partner)).alias("line"))
 
+def _with_group(lines: DataFrame, groups: DataFrame, column: str, name: str) -> DataFrame:
+    """``lines`` with the group of the line in ``column``, which is the line itself if it has none."""
+    found = groups.select(F.col("node").alias(column), F.col("component").alias("found"))
+    return lines.join(found, column, "left").withColumn(name, F.coalesce("found", column)).drop("found")
 
-def _crowded(met: DataFrame, bits: DataFrame) -> DataFrame:
-    """Lines (key, line_hash, bits) that may be similar to others of their key besides those of smallest and largest hash.
 
-    In keys of few lines, those whose bits are unlike all others' are left out before any text is read.
+def _joined(pairs: DataFrame, lines: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
+    """Groups after all similar ones of the stored pairs (a, b, differ) are linked.
+
+    Each line is first compared with the one whose signature is most like its own.  That completes most groups, and
+    only pairs between different groups are left to compare.
     """
-    inner = met.where("n > 3 and line_hash <> low and line_hash <> high").select("key", "line_hash", "n").join(bits, "line_hash")
-    few = inner.where(F.col("n") <= FEW_LINES).select("key", F.struct("line_hash", "bits").alias("line"))
-    return (_with_partner(few, "line_hash").select("key", "line.line_hash", "line.bits", F.lit(True).alias("few"))
-            .union(inner.where(F.col("n") > FEW_LINES).select("key", "line_hash", "bits", F.lit(False))))
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "wanted")
+    texts = materialize(lines.join(_side(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line")), "lines")
+    ends = pairs.select("a", "b", "differ").union(pairs.select("b", "a", "differ"))
+    nearest = (ends.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("near"))
+               .select(F.least("a", "near.b").alias("a"), F.greatest("a", "near.b").alias("b")).distinct())
+    links = _confirmed(nearest, texts, percent)
+    groups = connected_components(groups.union(links) if groups else links)
+    apart = _with_group(_with_group(pairs.join(nearest, ["a", "b"], "left_anti"), groups, "a", "grp_a"), groups, "b", "grp_b")
+    more = materialize(_confirmed(apart.where("grp_a <> grp_b").select("a", "b"), texts, percent), "links")
+    return groups if more.isEmpty() else connected_components(groups.union(more))
 
 
-def _remaining_links(crowded: DataFrame, texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups among lines that share a band key.
+def _pairs_between_groups(members: DataFrame) -> DataFrame:
+    """Pairs (p, q) of lines of one key and different groups.  ``members`` is a stored table of key, line_hash, bits and grp.
 
-    The lines of a key are dealt to blocks of bounded size, and each two blocks
-    meet once.  Rows grow with the number of blocks and not of pairs of lines.
+    Lines of a key's largest group are met by the others only, so a large group costs no pairs of its own.  The others are
+    dealt to parts, and each part meets all lines of the key.
     """
-    marked = crowded.join(groups, F.col("line_hash") == F.col("node"), "left").select(
-        "key", "few", F.struct("line_hash", "bits", F.coalesce("component", "line_hash").alias("grp")).alias("line"))
-    many = marked.where("not few")
-    mixed = many.groupBy("key").agg(F.min("line.grp").alias("low"), F.max("line.grp").alias("high")).where("low <> high").select("key")
-    apart = _with_partner(marked.where("few"), "grp").union(many.join(mixed, "key").select("key", "line"))
-    members = materialize(apart.select("key", "line.*").join(texts, "line_hash"), "members")
-    parts = materialize(members.groupBy("key").agg(
-        F.ceil(F.sum(F.octet_length("line") + LINE_WEIGHT) / BLOCK_WEIGHT).alias("parts")), "parts")
-    blocks = materialize(
-        members.join(parts, "key").groupBy("key", F.pmod(F.xxhash64("line_hash"), F.col("parts")).alias("part"))
-        .agg(F.collect_list(F.struct("line_hash", "bits", "grp", "keys", "line")).alias("x")), "blocks")
-    meetings = (parts.where("parts > 1").select("key", "parts", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 2)).alias("part"))
-                .select("key", "part", F.explode(F.sequence(F.col("part") + 1, F.col("parts") - 1)).alias("part2")))
-    others = meetings.join(blocks, ["key", "part"]).join(blocks.toDF("key", "part2", "y"), ["key", "part2"])
-    return (_links_of_blocks(blocks.select("key", _members("x")).select("key", "x", F.col("x").alias("y"), F.lit(True).alias("same")), percent)
-            .union(_links_of_blocks(others.select("key", _members("x"), "y").select("key", "x", _members("y"), F.lit(False).alias("same")), percent)))
+    sizes = members.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("n"))
+    largest = (sizes.groupBy("key").agg(F.max(F.struct("n", "grp")).alias("most"), F.sum("n").alias("n")).where("most.n < n")
+               .select("key", F.col("most.grp").alias("main"), F.ceil((F.col("n") - F.col("most.n")) * F.col("n") / BLOCK_WEIGHT).alias("parts")))
+    mixed = members.join(largest, "key").select("key", "main", "parts", F.struct("line_hash", "bits", "grp").alias("p"))
+    others = mixed.where("p.grp <> main").select("key", F.pmod(F.xxhash64("p.line_hash"), F.col("parts")).alias("part"), "p")
+    all_ = mixed.select("key", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("p").alias("q"))
+    return others.join(all_, ["key", "part"]).where("p.grp <> q.grp AND (q.grp = main OR p.line_hash < q.line_hash)")
 
 
 @releases_tables
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Groups (node, component) of distinct lines, by hash, that links of Jaccard similarity ``percent`` or more join.
 
-    ``lines`` has columns line and line_hash.  Lines that share a band key are
-    first compared with the two of smallest and largest hash, which completes most groups at
-    2n comparisons for n lines.  Where a key still spans several groups, all its lines are compared.
+    ``lines`` has columns line and line_hash.  Lines that share a band key are compared, but in a crowded key
+    only with the two of smallest and largest hash.  Where a crowded key still spans several groups, its
+    lines are given longer bands, and those that share one are compared unless they are in one group.
     """
-    signatures = materialize(_signatures(lines), "signatures")
+    # The hashes take far less room than the keys made of them.
+    signatures = _with_keys(materialize(_with_bits(_least_hashes(lines, HASHES)), "signatures"))
     bands = signatures.select("line_hash", F.explode("keys").alias("key"))
     same = Window.partitionBy("key")
+    bits = signatures.select("line_hash", "bits")
     met = materialize(bands.select("*", F.min("line_hash").over(same).alias("low"), F.max("line_hash").over(same).alias("high"),
                                    F.count(F.lit(1)).over(same).alias("n")).where("low <> high"), "met")
-    bits = signatures.select("line_hash", "bits")
-    pairs = (met.select("line_hash", F.explode(F.array("low", "high")).alias("other"))
-             .where("line_hash <> other").select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
-             .distinct())
-    likely = materialize(
-        pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-        .where(_few_differ(F.col("bits_a"), F.col("bits_b"))).select("a", "b"), "pairs")
-    crowded = materialize(_crowded(met, bits), "crowded")
-    wanted = materialize(likely.select("a").union(likely.select("b")).union(crowded.select("line_hash")).distinct().toDF("line_hash"), "wanted")
-    texts = materialize(lines.join(_side(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line"))
-                        .join(signatures.select("line_hash", "keys"), "line_hash"), "lines")
-    text = texts.select("line_hash", "line")
-    compared = likely.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
-    links = (compared.select("a", "b", F.array(F.struct(_shingles(F.col("x")).alias("p"), _shingles(F.col("y")).alias("q"))).alias("both"))
-             .where(F.exists("both", lambda s: _alike(s["p"], s["q"], percent))).select("a", "b"))
-    groups = connected_components(links)
-    more = materialize(_remaining_links(crowded, texts, groups, percent), "links")
-    return groups if more.isEmpty() else connected_components(groups.union(more))
+    line, crowded = F.struct("line_hash", "bits"), met.where(F.col("n") > CROWD)
+    few = met.where(F.col("n") <= CROWD).select("key", "line_hash").join(bits, "line_hash")
+    together = few.select("key", line.alias("p")).join(few.select("key", line.alias("q")), "key").where("p.line_hash < q.line_hash")
+    ends = crowded.where("line_hash = low OR line_hash = high").join(bits, "line_hash").select("key", line.alias("q"))
+    with_ends = crowded.join(bits, "line_hash").select("key", line.alias("p")).join(ends, "key").where("p.line_hash <> q.line_hash")
+    groups = _joined(materialize(_likely(together.select("p", "q").union(with_ends.select("p", "q"))), "pairs"), lines, None, percent)
+
+    placed = materialize(_with_group(crowded.select("key", "line_hash"), groups, "line_hash", "grp"), "crowded")
+    mixed = placed.groupBy("key").agg(F.min("grp").alias("least"), F.max("grp").alias("most")).where("least <> most").select("key")
+    again = materialize(placed.join(mixed, "key").select("line_hash", "grp").distinct(), "again")
+    if again.isEmpty():
+        return groups
+    texts = materialize(lines.join(_side(again), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line")), "texts")
+    spread = (_long_keys(texts).join(_side(again), "line_hash")
+              .select("*", F.min("grp").over(same).alias("least"), F.max("grp").over(same).alias("most")).where("least <> most"))
+    members = materialize(spread.select("key", "line_hash", "grp").join(bits, "line_hash"), "members")
+    likely = _not_too_different(materialize(_likely(_pairs_between_groups(members)), "likely"), texts, percent)
+    return _joined(materialize(likely, "pairs"), texts, groups, percent)
 
 
 @releases_tables

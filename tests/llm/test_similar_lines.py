@@ -64,6 +64,31 @@ def test_equals_all_pairs(spark, monkeypatch, block_weight):
     assert {r.doc_id: r.text for r in got.collect()} == _kept(docs)
 
 
+def test_crowded_keys_equal_all_pairs(spark, monkeypatch):
+    """Made-up families of lines near the threshold, in keys that count as crowded."""
+    monkeypatch.setattr(line_dedup, "CROWD", 3)
+    monkeypatch.setattr(line_dedup, "BLOCK_WEIGHT", 500)
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(5))
+    lines = []
+    for _ in range(3):
+        base = [word() for _ in range(60)]
+        for _ in range(40):
+            changed = base.copy()
+            for k in rng.sample(range(60), rng.choice([1, 3, 6])):
+                changed[k] = word()
+            lines.append(" ".join(changed))
+    docs = [(k, "\n".join(lines[k::30])) for k in range(30)]
+    got = dedupe_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == _kept(docs)
+
+
+def test_a_large_group_is_not_compared_with_itself(spark):
+    rows = [(1, k, (0, 0), 0 if k < 1000 else k) for k in range(1003)] + [(2, k, (0, 0), 0) for k in range(1000)]
+    members = spark.createDataFrame(rows, "key long, line_hash long, bits struct<low: long, high: long>, grp long")
+    assert line_dedup._pairs_between_groups(members).count() == 3 * 1000 + 3
+
+
 def test_few_unrelated_lines_share_a_band_key(spark):
     """Made-up lines of few syllables have many shingles in common; pairs that share a key are compared, so these must be few."""
     rng = random.Random(8)
