@@ -7,6 +7,8 @@ connected group stays.  Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,21 +83,20 @@ def _least_hashes(lines: DataFrame, count: int) -> DataFrame:
                 for k in range(count)]))
 
 
-def _long_keys(lines: DataFrame) -> DataFrame:
-    """Keys of the longer bands for every distinct line: (line_hash, key)."""
-    keys = [F.xxhash64(F.lit(f"{step} {b}"), *[f"m{GRID * k + (b + step * k) % GRID}" for k in range(GRID)])
-            for step in range(STEPS) for b in range(GRID)]
-    return _least_hashes(lines, GRID * GRID).select("line_hash", F.explode(F.array(*keys)).alias("key"))
+def _long_keys(least: DataFrame, step: int) -> DataFrame:
+    """Keys of the longer bands of one step, from the least hashes of lines: (line_hash, grp, key)."""
+    keys = [F.xxhash64(F.lit(f"{step} {b}"), *[f"m{GRID * k + (b + step * k) % GRID}" for k in range(GRID)]) for b in range(GRID)]
+    return least.select("line_hash", "grp", F.explode(F.array(*keys)).alias("key"))
 
 
 def _with_bits(least: DataFrame) -> DataFrame:
     """The least hashes of lines, and a few bits of each as one column."""
-    def planes(first: int) -> Column:
-        """Bit ``first`` of every hash, and above them the next bit of every hash."""
-        return sum((F.shiftleft(F.shiftright(F.col(f"m{k}"), first + j).bitwiseAND(1).cast("long"), j * HASHES + k)
-                    for k in range(HASHES) for j in range(2)), F.lit(0).cast("long"))
+    def packed(hashes: range) -> Column:
+        """Four bits of each of these hashes, side by side."""
+        return functools.reduce(Column.bitwiseOR, (F.shiftleft(F.col(f"m{k}").bitwiseAND(15).cast("long"), 4 * at) for at, k in enumerate(hashes)))
 
-    return least.select("*", F.struct(planes(0).alias("low"), planes(2).alias("high")).alias("bits"))
+    half = HASHES // 2
+    return least.select("*", F.struct(packed(range(half)).alias("low"), packed(range(half, HASHES)).alias("high")).alias("bits"))
 
 
 def _with_keys(least: DataFrame) -> DataFrame:
@@ -118,9 +119,12 @@ def _alike(p: Column, q: Column, percent: int) -> Column:
 
 def _differing(p: Column, q: Column) -> Column:
     """For how many hashes two signatures' bits differ."""
-    low, high = (p[part].bitwiseXOR(q[part]) for part in ("low", "high"))
-    either = low.bitwiseOR(high)
-    return F.bit_count(either.bitwiseOR(F.shiftright(either, HASHES)).bitwiseAND((1 << HASHES) - 1))
+    def count(part: str) -> Column:
+        bits = p[part].bitwiseXOR(q[part])
+        pairs = bits.bitwiseOR(F.shiftright(bits, 1))
+        return F.bit_count(pairs.bitwiseOR(F.shiftright(pairs, 2)).bitwiseAND(0x1111_1111_1111))
+
+    return count("low") + count("high")
 
 
 def _likely(pairs: DataFrame) -> DataFrame:
@@ -133,26 +137,19 @@ def _likely(pairs: DataFrame) -> DataFrame:
 
 def _parities(lines: DataFrame) -> DataFrame:
     """For every distinct line: the number of distinct shingles, and for each of 64 * PARITIES bins whether it holds an odd number of them."""
-    data = F.col("data")
-    shingles = (lines.select("line_hash", F.col("line").cast("binary").alias("data"))
-                .select("line_hash", "data", F.explode_outer(_starts(data)).alias("start"))
-                .select("line_hash", _shingle(data, F.col("start")).alias("h")).distinct())
+    shingles = lines.select("line_hash", F.explode(_shingles(F.col("line"))).alias("h"))
     odd = [F.expr(f"bit_xor(if((shiftrightunsigned(h, 6) & {PARITIES - 1}) = {k}, shiftleft(1L, cast(h & 63 AS int)), 0L))") for k in range(PARITIES)]
     return shingles.groupBy("line_hash").agg(F.count(F.lit(1)).alias("size"), *[o.alias(f"odd{k}") for k, o in enumerate(odd)]).select(
         "line_hash", F.struct("size", *[f"odd{k}" for k in range(PARITIES)]).alias("sketch"))
 
 
-def _not_too_different(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The pairs without those whose parities rule out a similarity of ``percent``.
+def _may_be_alike(p: Column, q: Column, percent: int) -> Column:
+    """False if the parities of two lines rule out a similarity of ``percent``.
 
     Two sets differ in at least as many shingles as bins have another parity, so no similar pair is lost.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
-    sketches = materialize(_parities(lines.join(wanted, "line_hash", "left_semi")), "parities")
-    x, y = F.col("x"), F.col("y")
-    differ = sum((F.bit_count(x[f"odd{k}"].bitwiseXOR(y[f"odd{k}"])) for k in range(PARITIES)), F.lit(0))
-    return (pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
-            .where((100 + percent) * differ <= (100 - percent) * (x["size"] + y["size"])).select(*pairs.columns))
+    differ = functools.reduce(Column.__add__, (F.bit_count(p[f"odd{k}"].bitwiseXOR(q[f"odd{k}"])) for k in range(PARITIES)))
+    return (100 + percent) * differ <= (100 - percent) * (p["size"] + q["size"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -187,7 +184,7 @@ def _joined(pairs: DataFrame, lines: DataFrame, groups: DataFrame | None, percen
 
 
 def _pairs_between_groups(members: DataFrame) -> DataFrame:
-    """Pairs (p, q) of lines of one key and different groups.  ``members`` is a stored table of key, line_hash, bits and grp.
+    """Pairs (p, q) of lines of one key and different groups.  ``members`` is a stored table of key, line_hash, grp and what else is compared.
 
     Lines of a key's largest group are met by the others only, so a large group costs no pairs of its own.  The others are
     dealt to parts, and each part meets all lines of the key.
@@ -195,7 +192,7 @@ def _pairs_between_groups(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("n"))
     largest = (sizes.groupBy("key").agg(F.max(F.struct("n", "grp")).alias("most"), F.sum("n").alias("n")).where("most.n < n")
                .select("key", F.col("most.grp").alias("main"), F.ceil((F.col("n") - F.col("most.n")) * F.col("n") / BLOCK_WEIGHT).alias("parts")))
-    mixed = members.join(largest, "key").select("key", "main", "parts", F.struct("line_hash", "bits", "grp").alias("p"))
+    mixed = members.join(largest, "key").select("key", "main", "parts", F.struct(*[c for c in members.columns if c != "key"]).alias("p"))
     others = mixed.where("p.grp <> main").select("key", F.pmod(F.xxhash64("p.line_hash"), F.col("parts")).alias("part"), "p")
     all_ = mixed.select("key", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("p").alias("q"))
     return others.join(all_, ["key", "part"]).where("p.grp <> q.grp AND (q.grp = main OR p.line_hash < q.line_hash)")
@@ -211,15 +208,22 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """
     # The hashes take far less room than the keys made of them.
     signatures = _with_keys(materialize(_with_bits(_least_hashes(lines, HASHES)), "signatures"))
-    bands = signatures.select("line_hash", F.explode("keys").alias("key"))
-    same = Window.partitionBy("key")
     bits = signatures.select("line_hash", "bits")
-    met = materialize(bands.select("*", F.min("line_hash").over(same).alias("low"), F.max("line_hash").over(same).alias("high"),
-                                   F.count(F.lit(1)).over(same).alias("n")).where("low <> high"), "met")
-    line, crowded = F.struct("line_hash", "bits"), met.where(F.col("n") > CROWD)
-    few = met.where(F.col("n") <= CROWD).select("key", "line_hash").join(bits, "line_hash")
+    same = Window.partitionBy("key")
+    least, most = (f("line_hash").over(same) for f in (F.min, F.max))
+
+    def meetings(first: int) -> DataFrame:
+        """Lines that share the keys of a third of the bands."""
+        bands = signatures.select("line_hash", F.explode(F.slice("keys", first + 1, len(BANDS) // 3)).alias("key"))
+        return (bands.select("*", least.alias("low"), most.alias("high"), F.count(F.lit(1)).over(same).alias("n")).where("low <> high")
+                .select("key", "line_hash", (F.col("n") > CROWD).alias("crowded"), F.expr("line_hash IN (low, high)").alias("end")))
+
+    # One third after the other, as the keys of all lines take more room than the lines' signatures.
+    met = functools.reduce(DataFrame.union, [materialize(meetings(k), "met") for k in range(0, len(BANDS), len(BANDS) // 3)])
+    line, crowded = F.struct("line_hash", "bits"), met.where("crowded")
+    few = met.where("NOT crowded").select("key", "line_hash").join(bits, "line_hash")
     together = few.select("key", line.alias("p")).join(few.select("key", line.alias("q")), "key").where("p.line_hash < q.line_hash")
-    ends = crowded.where("line_hash = low OR line_hash = high").join(bits, "line_hash").select("key", line.alias("q"))
+    ends = crowded.where("end").join(bits, "line_hash").select("key", line.alias("q"))
     with_ends = crowded.join(bits, "line_hash").select("key", line.alias("p")).join(ends, "key").where("p.line_hash <> q.line_hash")
     groups = _joined(materialize(_likely(together.select("p", "q").union(with_ends.select("p", "q"))), "pairs"), lines, None, percent)
 
@@ -229,11 +233,21 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     if again.isEmpty():
         return groups
     texts = materialize(lines.join(_side(again), "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line")), "texts")
-    spread = (_long_keys(texts).join(_side(again), "line_hash")
-              .select("*", F.min("grp").over(same).alias("least"), F.max("grp").over(same).alias("most")).where("least <> most"))
-    members = materialize(spread.select("key", "line_hash", "grp").join(bits, "line_hash"), "members")
-    likely = _not_too_different(materialize(_likely(_pairs_between_groups(members)), "likely"), texts, percent)
-    return _joined(materialize(likely, "pairs"), texts, groups, percent)
+    hashes = materialize(_least_hashes(texts, GRID * GRID).join(_side(again), "line_hash"), "hashes")
+
+    def spread(steps: range) -> DataFrame:
+        """Lines of different groups that share the keys of these steps."""
+        keys = functools.reduce(DataFrame.union, [_long_keys(hashes, step) for step in steps])
+        return (keys.select("*", F.min("grp").over(same).alias("least"), F.max("grp").over(same).alias("most"))
+                .where("least <> most").select("key", "line_hash", "grp"))
+
+    meeting = functools.reduce(DataFrame.union, [materialize(spread(range(k, min(k + 3, STEPS))), "spread") for k in range(0, STEPS, 3)])
+    compared = meeting.select("line_hash").distinct()
+    sketches = _parities(texts.join(compared, "line_hash", "left_semi")).join(bits, "line_hash")
+    members = materialize(meeting.join(sketches, "line_hash"), "members")
+    # Most pairs of a large family are ruled out where they meet, so they never become rows.
+    likely = _pairs_between_groups(members).where(_may_be_alike(F.col("p.sketch"), F.col("q.sketch"), percent))
+    return _joined(materialize(_likely(likely), "pairs"), texts, groups, percent)
 
 
 @releases_tables

@@ -89,6 +89,29 @@ def test_a_large_group_is_not_compared_with_itself(spark):
     assert line_dedup._pairs_between_groups(members).count() == 3 * 1000 + 3
 
 
+def test_pairs_below_the_threshold_never_become_rows(spark, monkeypatch):
+    """Made-up lines of one template: all share keys, but none is similar enough to another one."""
+    monkeypatch.setattr(line_dedup, "CROWD", 3)
+    likely, made = line_dedup._likely, []
+
+    def counted(pairs):
+        made.append(likely(pairs).count())
+        return likely(pairs)
+
+    monkeypatch.setattr(line_dedup, "_likely", counted)
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(5))
+    base, lines = [word() for _ in range(60)], []
+    for _ in range(120):
+        changed = base.copy()
+        for k in rng.sample(range(60), 9):
+            changed[k] = word()
+        lines.append((" ".join(changed),))
+    found = line_dedup.similar_lines(spark.createDataFrame(lines, "line string").selectExpr("line", "xxhash64(line) AS line_hash"))
+    assert found.isEmpty()
+    assert len(made) == 2 and made[1] < 120
+
+
 def test_few_unrelated_lines_share_a_band_key(spark):
     """Made-up lines of few syllables have many shingles in common; pairs that share a key are compared, so these must be few."""
     rng = random.Random(8)
